@@ -39,7 +39,9 @@ def is_utf8(value: Column) -> Column:
 # ---------------------------------------------------------------------------- literals
 # A Python literal splits into single-quoted strings, double-quoted strings and the
 # structure between them; escapes inside strings are skipped as pairs.
-_LITERAL_TOKEN = r"""(?s)'(?:[^'\\]|\\.)*'|"(?:[^"\\]|\\.)*"|[^'"]+"""
+_LITERAL_TOKEN = ("(?s)'[^'\\\\]*+(?:\\\\.[^'\\\\]*+)*+'"
+                  '|"[^"\\\\]*+(?:\\\\.[^"\\\\]*+)*+"'
+                  "|[^'\"]++")
 _BACKSLASH_GUARD = "\u0000"
 
 
