@@ -164,3 +164,14 @@ def reason(value: Column, fields, prefix: str | None = None,
             .when(~has_known_key(obj, fields), NO_KNOWN_KEYS)
             .when(~fits, WRONG_TYPE)
             .otherwise(OK))
+
+
+def computed_once(df, **columns: Column):
+    """Add columns through a one-row generator so each is evaluated once per row.
+
+    Catalyst inlines a projected expression into every later reference and pushes filters
+    on it down to the scan; for a costly parse that means parsing once per reference, in a
+    filter that runs outside generated code. Generator output cannot be inlined or pushed
+    through, so the parse happens exactly once.
+    """
+    return df.select("*", F.inline(F.array(F.struct(*[c.alias(n) for n, c in columns.items()]))))

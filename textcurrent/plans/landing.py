@@ -20,34 +20,42 @@ MIN_CLASS, MAX_CLASS = 0, 27
 LANDED, QUARANTINE = "landed", "quarantine"
 
 
-def scored_fields(value: Column):
-    """(message, sentiment, reason) of a scored payload: JSON or a Python dict literal.
+def _staged(messages: DataFrame, allow_literal=False, prefix: str | None = None) -> DataFrame:
+    """Add ``_text`` (payload as UTF-8 or NULL), ``_body`` (after the required prefix) and
+    ``_obj`` (the parsed object) as columns, so each is computed once per message."""
+    staged = messages.withColumn("_text", P.utf8_text(F.col("value")))
+    if prefix is not None:
+        staged = staged.withColumn(
+            "_has_prefix", F.coalesce(F.col("_text").startswith(prefix), F.lit(False)))
+        staged = staged.withColumn("_body", F.substring("_text", len(prefix) + 1, 2_147_483_647))
+    else:
+        staged = staged.withColumn("_has_prefix", F.lit(True)).withColumn("_body", F.col("_text"))
+    return P.computed_once(staged, _obj=P.parse_object(F.col("_body"), allow_literal))
 
-    It lands when message is a string and sentiment an integer in 0..27.
+
+def decode_scored(messages: DataFrame) -> DataFrame:
+    """Scored messages with message, sentiment and a reason ('ok' for rows that land).
+
+    The payload is JSON or a Python dict literal; it lands when message is a string and
+    sentiment an integer in 0..27.
     """
-    txt = P.utf8_text(value)
-    obj = P.parse_object(txt, allow_literal=True)
-    message = P.field_value(obj, "message", "string")
-    sentiment = P.field_value(obj, "sentiment", "int32")
-    msg_t = P.field_type(obj, "message")
-    sen_t = P.field_type(obj, "sentiment")
+    obj = F.col("_obj")
+    staged = (_staged(messages, allow_literal=True)
+              .withColumn("message", P.field_value(obj, "message", "string"))
+              .withColumn("sentiment", P.field_value(obj, "sentiment", "int32"))
+              .withColumn("_msg_t", P.field_type(obj, "message"))
+              .withColumn("_sen_t", P.field_type(obj, "sentiment")))
+    value = F.col("value")
     reason = (F.when(value.isNull(), P.NULL_PAYLOAD)
               .when(F.length(value) == 0, P.EMPTY_PAYLOAD)
-              .when(txt.isNull(), P.INVALID_UTF8)
+              .when(F.col("_text").isNull(), P.INVALID_UTF8)
               .when(obj.isNull(), P.NOT_OBJECT)
-              .when(msg_t.isNull() | sen_t.isNull(), "missing_key")
-              .when(message.isNull() | sentiment.isNull(), P.WRONG_TYPE)
-              .when(~sentiment.between(MIN_CLASS, MAX_CLASS), "out_of_range")
+              .when(F.col("_msg_t").isNull() | F.col("_sen_t").isNull(), "missing_key")
+              .when(F.col("message").isNull() | F.col("sentiment").isNull(), P.WRONG_TYPE)
+              .when(~F.col("sentiment").between(MIN_CLASS, MAX_CLASS), "out_of_range")
               .otherwise(P.OK))
-    return message, sentiment, reason
-
-
-def decode_scored(messages: DataFrame) -> DataFrame:
-    """Scored messages with message, sentiment and a reason ('ok' for rows that land)."""
-    message, sentiment, reason = scored_fields(F.col("value"))
-    return messages.select("partition", "offset", "timestamp", "value",
-                           message.alias("message"), sentiment.alias("sentiment"),
-                           reason.alias("reason"))
+    return staged.select("partition", "offset", "timestamp", "value", "message", "sentiment",
+                         reason.alias("reason"))
 
 
 def landed_scored(messages: DataFrame) -> DataFrame:
@@ -56,20 +64,45 @@ def landed_scored(messages: DataFrame) -> DataFrame:
             .select("partition", "offset", "timestamp", "message", "sentiment"))
 
 
+def with_reason(messages: DataFrame, fields, prefix: str | None = None,
+                allow_literal: bool = False) -> DataFrame:
+    """Add ``reason``: the first way a payload fails ``fields`` ('ok' if none)."""
+    staged = _staged(messages, allow_literal, prefix)
+    return staged.withColumn("reason", _reason_of_staged(fields)).drop(
+        "_text", "_body", "_has_prefix", "_obj")
+
+
+def _reason_of_staged(fields) -> Column:
+    obj = F.col("_obj")
+    fits = None
+    for name, kind in fields:
+        f = P.field_fits(obj, name, kind)
+        fits = f if fits is None else fits & f
+    value = F.col("value")
+    return (F.when(value.isNull(), P.NULL_PAYLOAD)
+            .when(F.length(value) == 0, P.EMPTY_PAYLOAD)
+            .when(F.col("_text").isNull(), P.INVALID_UTF8)
+            .when(~F.col("_has_prefix"), P.MISSING_PREFIX)
+            .when(obj.isNull(), P.NOT_OBJECT)
+            .when(~P.has_known_key(obj, fields), P.NO_KNOWN_KEYS)
+            .when(~fits, P.WRONG_TYPE)
+            .otherwise(P.OK))
+
+
 def decode_people(messages: DataFrame) -> DataFrame:
     """Person rows: name, age (32-bit) and whether the payload was flagged."""
-    obj = P.parse_object(P.utf8_text(F.col("value")))
-    reason = P.reason(F.col("value"), schemas.PERSON_RECORD)
-    flagged = ~reason.isin(P.OK, P.NO_KNOWN_KEYS)
-    return messages.select("partition", "offset",
-                           P.field_value(obj, "name", "string").alias("name"),
-                           P.field_value(obj, "age", "int32").alias("age"),
-                           flagged.alias("flagged"), "value", reason.alias("reason"))
+    obj = F.col("_obj")
+    staged = _staged(messages).withColumn("reason", _reason_of_staged(schemas.PERSON_RECORD))
+    flagged = ~F.col("reason").isin(P.OK, P.NO_KNOWN_KEYS)
+    return staged.select("partition", "offset",
+                         P.field_value(obj, "name", "string").alias("name"),
+                         P.field_value(obj, "age", "int32").alias("age"),
+                         flagged.alias("flagged"), "value", "reason")
 
 
 def decode_pairs(messages: DataFrame) -> DataFrame:
-    obj = P.parse_object(P.utf8_text(F.col("value")))
-    return messages.select("partition", "offset",
+    obj = F.col("_obj")
+    return _staged(messages).select("partition", "offset",
                            P.field_value(obj, "field1", "string").alias("field1"),
                            P.field_value(obj, "field2", "string").alias("field2"))
 
@@ -84,29 +117,44 @@ TOPIC_RULES = {
 }
 
 
-def message_reason(topic: Column, value: Column) -> Column:
-    """The quarantine reason of a message of any known topic ('ok' if it is good)."""
-    out = None
-    for name, (fields, prefix, literal) in TOPIC_RULES.items():
-        r = P.reason(value, fields, prefix=prefix, allow_literal=literal)
-        out = F.when(topic == name, r) if out is None else out.when(topic == name, r)
-    return out.otherwise(F.lit("unknown_topic"))
-
-
 def quarantine_split(messages: DataFrame) -> DataFrame:
-    """Every message with its reason and its route: landed (ok) or quarantine."""
-    reason = message_reason(F.col("topic"), F.col("value"))
-    return (messages.withColumn("reason", reason)
-            .withColumn("route", F.when(F.col("reason") == P.OK, LANDED).otherwise(QUARANTINE)))
+    """Every message with its reason and its route: landed (ok) or quarantine.
+
+    The prefix rule applies to the tagged topic and the dict-literal form to the scored
+    topic; each topic's record schema decides the key and type checks.
+    """
+    topic = F.col("topic")
+    text = P.utf8_text(F.col("value"))
+    staged = messages.withColumn("_text", text)
+    prefix = schemas.TAG_PREFIX
+    staged = (staged
+              .withColumn("_has_prefix", F.when(topic == TAGGED, F.coalesce(
+                  F.col("_text").startswith(prefix), F.lit(False))).otherwise(F.lit(True)))
+              .withColumn("_body", F.when(topic == TAGGED, F.substring(
+                  "_text", len(prefix) + 1, 2_147_483_647)).otherwise(F.col("_text"))))
+    strict = F.try_parse_json(F.col("_body"))
+    literal = F.when(topic == SCORED, F.try_parse_json(P.literal_to_json(F.col("_body"))))
+    staged = P.computed_once(staged, _v=F.coalesce(strict, literal)).withColumn(
+        "_obj", F.when(F.schema_of_variant(F.col("_v")).startswith("OBJECT"), F.col("_v")))
+    reason = None
+    for name, (fields, _, _) in TOPIC_RULES.items():
+        r = _reason_of_staged(fields)
+        reason = F.when(topic == name, r) if reason is None else reason.when(topic == name, r)
+    reason = reason.otherwise(F.lit("unknown_topic"))
+    return (staged.withColumn("reason", reason)
+            .withColumn("route", F.when(F.col("reason") == P.OK, LANDED).otherwise(QUARANTINE))
+            .drop("_text", "_has_prefix", "_body", "_v", "_obj"))
 
 
 def lineage(landed: DataFrame) -> DataFrame:
     """Trace landed scored messages to the raw record inside their tagged text."""
     msg = F.col("message")
     tagged = F.coalesce(msg.startswith(schemas.TAG_PREFIX), F.lit(False))
-    obj = P.parse_object(F.substring(msg, len(schemas.TAG_PREFIX) + 1, 2_147_483_647))
+    staged = P.computed_once(landed, _obj=P.parse_object(
+        F.substring(msg, len(schemas.TAG_PREFIX) + 1, 2_147_483_647)))
+    obj = F.col("_obj")
     traced = tagged & obj.isNotNull()
-    return landed.select(
+    return staged.select(
         "partition", "offset", "sentiment",
         F.when(traced, P.field_value(obj, "sentiment", "string")).alias("source_label"),
         F.when(traced, P.field_value(obj, "tweet", "string")).alias("tweet"),

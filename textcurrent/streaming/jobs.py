@@ -346,3 +346,132 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     run_available(routed.writeStream.format("parquet").outputMode("append").partitionBy("route"),
                   paths.checkpoint, paths.sink)
     return spark.read.parquet(paths.sink).select("topic", "partition", "offset", "reason")
+
+
+# ----------------------------------------------------------------------------- maintenance
+def audit_landed_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the scored topic, then count the landed table's files, rows and NULLs.
+
+    Reading the sink's root goes through its commit log, so files of aborted or
+    uncommitted batches are never counted.
+    """
+    paths = land_scored_run(spark, data_dir)
+    return audit_table(read_landed(spark, paths.sink),
+                       ["partition", "offset", "message", "sentiment"])
+
+
+def audit_table(df: DataFrame, columns: list[str]) -> DataFrame:
+    """One row per column: rows, NULLs in that column, and the number of data files."""
+    stats = df.select(*columns, F.col("_metadata.file_path").alias("_file")).agg(
+        F.count(F.lit(1)).alias("row_count"), F.count_distinct("_file").alias("file_count"),
+        *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"_null_{c}") for c in columns])
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
+                               F.col(f"_null_{c}").alias("null_count")) for c in columns])
+    return stats.select(F.inline(pairs), "row_count", "file_count").select(
+        "column_name", "row_count", "null_count", "file_count")
+
+
+def compact_table(df: DataFrame, out: str, target_rows_per_file: int = 5_000_000) -> None:
+    """Rewrite a table's rows into files of about ``target_rows_per_file`` rows.
+
+    The new files are written by one Spark job into a fresh folder and become visible only
+    when the job commits, so a reader sees the old files or the new ones, never a mix.
+    """
+    n = df.count()
+    files = max(1, -(-n // target_rows_per_file))
+    df.repartition(files).write.mode("errorifexists").parquet(out)
+
+
+def landed_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the scored topic in small per-batch files, then compact it into fewer files.
+
+    The landing stream keeps its own folder and commit log untouched, so it can go on; the
+    compacted copy is a separate, atomically committed folder.
+    """
+    paths = RunPaths.fresh(spark, "landed_table_compaction")
+    source = _log(data_dir).stream(spark, topics.SCORED)
+    run_land_scored(source.repartition(8), paths.sink, paths.checkpoint)
+    landed = read_landed(spark, paths.sink).select("partition", "offset", "message", "sentiment")
+    compact_table(landed, paths.at("compacted"))
+    return spark.read.parquet(paths.at("compacted"))
+
+
+# ----------------------------------------------------------------------------- end to end
+def publish_posts(spark: SparkSession, data_dir: str, topic_dir: str, partitions: int = 4):
+    """Publish each distinct export record to the raw topic directory.
+
+    The message key carries the record's identity (file, record number and trimmed id), so
+    every later stage keeps it; the value is {"sentiment": label, "tweet": body}.
+    """
+    from textcurrent.operators.rows import distinct_posts, trimmed_id
+    from textcurrent.plans.posts import posts
+    rows = distinct_posts(posts(spark, data_dir), trimmed_id("post_id").alias("post_id"),
+                          "label", "body")
+    key = F.to_json(F.struct("source_file", "line_no", "post_id"),
+                    {"ignoreNullFields": "false"}).cast("binary")
+    value = F.to_json(F.struct(F.col("label").alias("sentiment"),
+                               F.coalesce(F.col("body"), F.lit("")).alias("tweet")),
+                      {"ignoreNullFields": "false"}).cast("binary")
+    (rows.select(F.lit(topics.RAW).alias("topic"),
+                 F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int").alias("partition"),
+                 F.monotonically_increasing_id().alias("offset"), key.alias("key"),
+                 value.alias("value"), F.current_timestamp().alias("timestamp"),
+                 F.lit(0).alias("timestamp_type"))
+     .write.mode("append").parquet(topic_dir))
+
+
+def run_classify_tweets(source: DataFrame, model: LinearModel, out: str, checkpoint: str):
+    """Classify the tweet inside each tagged message and land it with its identity."""
+    key_schema = "source_file STRING, line_no BIGINT, post_id STRING"
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select(
+            F.from_json(P.utf8_text(F.col("key")), key_schema).alias("k"),
+            P.utf8_text(F.col("value")).alias("message"))
+        rows = P.computed_once(rows, _obj=P.parse_object(
+            F.substring("message", len(schemas.TAG_PREFIX) + 1, 2_147_483_647)))
+        rows = rows.select("k.*", "message",
+                           P.field_value(F.col("_obj"), "sentiment", "string").alias("source_label"),
+                           F.coalesce(P.field_value(F.col("_obj"), "tweet", "string"),
+                                      F.lit("")).alias("tweet"))
+        scored = landing.classify_messages(
+            rows, model, "tweet", ("source_file", "line_no"))
+        out_rows = rows.drop("tweet").join(scored.drop("tweet"), ["source_file", "line_no"])
+        write_batch(out_rows, out, batch_id)
+
+    return run_available(source.writeStream.foreachBatch(land), checkpoint)
+
+
+def classify_posts_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carry export records through the raw and tagged topics and classification into a
+    landed table, each stage a checkpointed stream, keeping record identity and label."""
+    paths = RunPaths.fresh(spark, "classify_posts_end_to_end")
+    model = LinearModel.from_tables(spark, data_dir)
+    publish_posts(spark, data_dir, paths.at("raw_topic"))
+    raw = TopicSource(paths.at("raw_topic")).stream(spark, topics.RAW)
+    run_relay(raw, paths.at("tagged_topic"), paths.at("relay_checkpoint"))
+    tagged = TopicSource(paths.at("tagged_topic")).stream(spark, topics.TAGGED)
+    run_classify_tweets(tagged, model, paths.sink, paths.checkpoint)
+    return read_batches(spark, paths.sink).select(
+        "source_file", "line_no", "post_id", "source_label", "message", "sentiment")
+
+
+def watermark_late_drops(spark: SparkSession, data_dir: str, delay_minutes: int = 60) -> DataFrame:
+    """Per hourly window of landed scored messages: how many a watermarked stream reading
+    each partition in offset order drops as too late.
+
+    A message is dropped when its window has already closed: the window end is at or before
+    the newest time seen earlier in its partition minus the allowed delay.
+    """
+    from textcurrent.operators import scan
+    from textcurrent.plans.scored import landed_scored
+    rows = landed_scored(spark, data_dir).select("partition", "offset", "timestamp")
+    seen = scan.running_max_before(rows, ["partition"], "offset", "timestamp", "seen")
+    w = F.window("timestamp", "1 hour")
+    watermark = F.col("seen") - F.expr(f"INTERVAL {delay_minutes} MINUTES")
+    flagged = seen.withColumn("w", w).withColumn(
+        "late", F.coalesce(F.col("w.end") <= watermark, F.lit(False)))
+    return (flagged.groupBy("w").agg(F.count(F.lit(1)).alias("messages"),
+                                     F.count(F.when(F.col("late"), 1)).alias("dropped"))
+            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
+                    "messages", "dropped"))
