@@ -31,7 +31,6 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.checkpoint.dir", scratch)
                .getOrCreate())
-    session.conf.set("spark.checkpoint.dir", scratch)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

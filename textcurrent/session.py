@@ -14,6 +14,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
+# Fallback folders of local-mode sessions without the setting, one per application.
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def build_session(master: str | None = None, app_name: str = "textcurrent",
@@ -53,9 +55,10 @@ def shared_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"set {CHECKPOINT_KEY} to a folder every executor can reach before running jobs "
             "that land tables or keep checkpoints")
-    root = tempfile.mkdtemp(prefix="textcurrent-")
-    spark.conf.set(CHECKPOINT_KEY, root)
-    return root
+    key = spark.sparkContext.applicationId
+    if key not in _LOCAL_ROOTS:
+        _LOCAL_ROOTS[key] = tempfile.mkdtemp(prefix="textcurrent-")
+    return _LOCAL_ROOTS[key]
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
