@@ -67,3 +67,17 @@ def test_csv_sink_needs_checkpoint(spark, sf001):
     with pytest.raises(ValueError):
         jobs.run_land_pairs_csv(TopicSource.log_table(sf001).stream(spark, topics.PAIRS),
                                 tempfile.mkdtemp(), None)
+
+
+def test_learned_classifiers_beat_baselines(spark, sf01):
+    from textcurrent.plans import annotations, learning, post_reports
+    pred = learning.train_emotion_classifier(spark, sf01)
+    gold = annotations.annotation_majority_label(spark, sf01)
+    acc = pred.join(gold, "post_id").select(
+        F.avg((F.col("predicted_class") == F.col("gold_class")).cast("double"))).first()[0]
+    assert acc >= 0.35
+    pol = learning.train_polarity_classifier(spark, sf01)
+    cur = post_reports.posts_current(spark, sf01)
+    acc = pol.join(cur, "post_id").select(
+        F.avg((F.col("predicted_label") == F.col("label")).cast("double"))).first()[0]
+    assert acc >= 0.65

@@ -3,13 +3,14 @@ posts, polarity from the export labels, k-means clusters of wording, and a per-c
 random sample for a labelling team.
 
 Features are hashed term frequencies of the lower-cased letter-run tokens, weighted by
-inverse document frequency; the models are Spark ML's distributed trainers.
+inverse document frequency; the models are Spark ML's distributed trainers (multinomial and
+binary logistic regression, k-means).
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, IDF
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,9 @@ from textcurrent.plans.annotations import labelled_examples
 from textcurrent.plans.post_reports import posts_current
 from textcurrent.plans.posts import posts, scored_posts
 
-FEATURES = 1 << 18
+# Hashed feature dimensions; class-by-feature coefficient matrices stay small enough to
+# aggregate in modest executor heaps.
+FEATURES = 1 << 16
 # Clustering uses fewer hashed dimensions: k-means centres are dense vectors.
 CLUSTER_FEATURES = 1 << 12
 # An example is held out for testing when its numeric id is divisible by this.
@@ -42,10 +45,12 @@ def train_emotion_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the gold emotion class from annotated texts; predict the held-out posts."""
     ex = (labelled_examples(spark, data_dir)
           .select("post_id", F.col("gold_class").cast("double").alias("label"),
-                  text.token_set("body").alias("tokens"), _is_test(F.col("post_id")).alias("test")))
+                  text.all_word_tokens("body").alias("tokens"),
+                  _is_test(F.col("post_id")).alias("test")))
     train = ex.where(~F.coalesce(F.col("test"), F.lit(False)))
     test = ex.where(F.coalesce(F.col("test"), F.lit(False)))
-    model = Pipeline(stages=[*_features(), NaiveBayes(smoothing=0.5, modelType="multinomial")]).fit(train)
+    model = Pipeline(stages=[*_features(), LogisticRegression(
+        maxIter=100, regParam=0.01, family="multinomial")]).fit(train)
     return model.transform(test).select("post_id",
                                         F.col("prediction").cast("int").alias("predicted_class"))
 
