@@ -9,7 +9,7 @@ import os
 import duckdb
 import pytest
 
-from textcurrent.plans import annotations, post_reports, posts, reference_sql, topics
+from textcurrent.plans import annotations, batches, post_reports, posts, reference_sql, topics
 
 TABLES = ["posts", "feed_lines", "topic_log", "batch_log", "post_labels", "class_weights",
           "emotion_classes", "documents", "labels", "events"]
@@ -24,6 +24,8 @@ CASES = [
     ("late_message_report", topics.late_message_report, reference_sql.LATE_MESSAGES_SQL),
     ("post_id_conflicts", post_reports.post_id_conflicts, reference_sql.POST_ID_CONFLICTS_SQL),
     ("relay_completeness", topics.relay_completeness, reference_sql.RELAY_COMPLETENESS_SQL),
+    ("batch_progress_report", batches.batch_progress_report, reference_sql.BATCH_PROGRESS_SQL),
+    ("consumer_lag_report", batches.consumer_lag_report, reference_sql.CONSUMER_LAG_SQL),
 ]
 
 

@@ -109,3 +109,30 @@ SELECT t.topic, t."partition", t."offset", 0 AS copies, 'orphan' AS status
 FROM tagged t
 WHERE NOT EXISTS (SELECT 1 FROM raw r WHERE 'Processed: '::BLOB || r.value = t.value)
 """
+
+# Messages read and offsets reached per committed batch and partition (batch_progress_report).
+BATCH_PROGRESS_SQL = r"""
+WITH b AS (SELECT DISTINCT * FROM batch_log),
+c AS (SELECT run_name, batch_id, "partition", arg_max(topic, logged_at) AS topic,
+             arg_max(start_offset, logged_at) AS s, arg_max(end_offset, logged_at) AS e
+      FROM b WHERE committed GROUP BY run_name, batch_id, "partition")
+SELECT c.run_name, c.batch_id, c."partition", count(t."offset") AS "rows",
+       min(t."offset") AS min_offset, max(t."offset") AS max_offset
+FROM c LEFT JOIN topic_log t
+  ON t.topic = c.topic AND t."partition" = c."partition" AND t."offset" >= c.s AND t."offset" < c.e
+GROUP BY c.run_name, c.batch_id, c."partition"
+"""
+
+# Committed position, log end and lag per run and partition (consumer_lag_report).
+CONSUMER_LAG_SQL = r"""
+WITH b AS (SELECT DISTINCT * FROM batch_log),
+p AS (SELECT run_name, topic, "partition",
+             max(CASE WHEN committed THEN end_offset END) AS committed_offset
+      FROM b GROUP BY run_name, topic, "partition"),
+e AS (SELECT topic, "partition", max("offset") + 1 AS log_end FROM topic_log GROUP BY ALL)
+SELECT p.run_name, p.topic, p."partition", p.committed_offset, e.log_end,
+       (SELECT count(*) FROM topic_log t
+        WHERE t.topic = p.topic AND t."partition" = p."partition"
+          AND (p.committed_offset IS NULL OR t."offset" >= p.committed_offset)) AS lag_messages
+FROM p LEFT JOIN e ON e.topic = p.topic AND e."partition" = p."partition"
+"""
