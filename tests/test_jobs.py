@@ -81,3 +81,10 @@ def test_learned_classifiers_beat_baselines(spark, sf01):
     acc = pol.join(cur, "post_id").select(
         F.avg((F.col("predicted_label") == F.col("label")).cast("double"))).first()[0]
     assert acc >= 0.65
+
+
+def test_subscribe_positions(spark, sf001):
+    log = TopicSource.log_table(sf001).read(spark, topics.RAW)
+    earliest = jobs.subscribe_topic_stream(spark, sf001)
+    assert sorted(earliest.collect()) == sorted(log.select(*jobs.TOPIC_COLUMNS).collect())
+    assert jobs.subscribe_topic_stream(spark, sf001, starting="latest").count() == 0
