@@ -36,9 +36,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Texts without the long passages that documents repeat; documents of nothing else go."""
-    cut = (repeated_spans.cut_repeated_spans(docs).where("n_removed < n_bytes or n_bytes = 0")
-           .select("doc_id", F.col("kept").alias("text")))
+    """All documents, without the long passages that they repeat; ``n_chars`` follows the text."""
+    cut = repeated_spans.cut_repeated_spans(docs).select("doc_id", F.col("kept").alias("text"))
     changed = docs.drop("text", "n_chars").join(cut, "doc_id")
     return changed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
