@@ -135,7 +135,8 @@ def repeated_strings(texts: DataFrame, stage: Stage) -> DataFrame:
     anchors = found[0]
     for more in found[1:]:
         anchors = anchors.union(more)
-    shared = stage.keep(runs.join(levels.merged(anchors), "anchor"))
+    # Written first, so that the join deals both sides anew and can split a very common anchor.
+    shared = stage.keep(runs.join(stage.keep(levels.merged(anchors)), "anchor"))
 
     # Where all stretches of an anchor are the same bytes, all of their strings are repeated.
     # Of the others, a stretch that occurs twice is; the rest stay open.
