@@ -90,7 +90,9 @@ def known_texts(groups: DataFrame, snapshot: Snapshot, docs: DataFrame) -> DataF
     stage = Stage(docs.sparkSession, "known-texts")
     pairs = stage.keep(pairs)
     sides = pairs.select("digest", F.explode(F.array("keep_id", "old_id")).alias("doc_id"))
-    same = (docs.select("doc_id", normalised(F.col("text")).alias("whole")).join(sides, "doc_id")
+    # Both sides are dealt by document at every size, so the cost keeps in step with the texts.
+    same = (docs.select("doc_id", normalised(F.col("text")).alias("whole"))
+            .join(sides.hint("shuffle_hash"), "doc_id")
             .groupBy("digest").agg((F.min("whole") == F.max("whole")).alias("same")))
     return pairs.join(same.where("same"), "digest").select("digest", "old_id", "old_size")
 
