@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pickle
 import re
 from array import array
 from collections.abc import Callable, Iterator
@@ -74,12 +75,16 @@ def train(texts: list[str | None], toxic: list[int]) -> ChainField:
     labels = np.repeat(np.array(toxic, bool), np.diff(bounds))
     if not labels.any():
         return ChainField()
+    # Only what toxic documents hold can speak for toxicity; the rest needs no weights.
     features: dict[str, int] = {"": 0}
+    for code in np.unique(codes[labels]).tolist():
+        for feature in word_features(words[code]):
+            features.setdefault(feature, len(features))
     flat, sizes = array("i"), array("i")
     for word in words:
-        own = word_features(word)
+        own = [features[f] for f in word_features(word) if f in features]
         flat.append(0)
-        flat.extend([features.setdefault(f, len(features)) for f in own])
+        flat.extend(own)
         sizes.append(len(own) + 1)
     feature, owner = np.array(flat), np.repeat(np.arange(len(words), dtype=np.int32), sizes)
     toxic_words = np.zeros(len(words), bool)
@@ -130,15 +135,25 @@ def _offsets(text: str, chance: np.ndarray) -> list[dict[str, int]]:
     return found
 
 
+def _fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    sample = pa.Table.from_batches(batches, pa.schema([("text", pa.string()), ("toxic", pa.int32())]))
+    model = train(sample.column("text").to_pylist(), sample.column("toxic").to_pylist())
+    yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(model)], pa.binary())], ["model"])
+
+
 def learn(docs: DataFrame, labels: DataFrame) -> ChainField:
-    """Fit the tagger on a bounded sample of ``docs (doc_id, text)`` with ``labels (doc_id, toxic)``."""
+    """Fit the tagger on a bounded sample of ``docs (doc_id, text)`` with ``labels (doc_id, toxic)``.
+
+    One task holds the sample, and the driver receives the weights only.
+    """
     def some(label: int, most: int) -> DataFrame:
-        return (labels.where(F.col("toxic") == label).select("doc_id", "toxic")
+        return (labels.where(F.col("toxic") == label).select("doc_id", F.col("toxic").cast("int"))
                 .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
     chosen = some(1, TOXIC_DOCS).union(some(0, CLEAN_DOCS))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .orderBy(F.xxhash64("doc_id", F.lit(1)), "doc_id").toArrow())
-    return train(rows.column("text").to_pylist(), rows.column("toxic").to_pylist())
+    sample = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").repartition(1)
+              .sortWithinPartitions(F.xxhash64("doc_id", F.lit(1)), "doc_id").select("text", "toxic"))
+    fitted = sample.mapInArrow(_fitted, "model binary").first()
+    return pickle.loads(fitted.model) if fitted else ChainField()
 
 
 def toxicity(docs: DataFrame, model: ChainField) -> DataFrame:
