@@ -86,6 +86,9 @@ def fit(features: dict[str, int], owner: np.ndarray, feature: np.ndarray, codes:
     inside[starts[starts > 0] - 1] = False
     seen = np.bincount((2 * before + after)[inside], minlength=4).reshape(2, 2)
     seen_first = np.bincount(labels[starts], minlength=2)
+    # Label frequencies are a start close to the best weights.
+    model.pairs = np.log((seen + 0.5) / (seen + 0.5).sum(axis=1, keepdims=True))
+    model.first = np.log((seen_first + 0.5) / (seen_first + 0.5).sum())
     squares = [np.full(w.shape, 1e-8) for w in (model.weights, model.pairs, model.first)]
     for _ in range(rounds):
         scores = np.bincount(owner, model.weights[feature], words)[codes]

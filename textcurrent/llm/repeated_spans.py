@@ -59,7 +59,7 @@ class SuffixLevels:
 
 
 def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batches, "text"):
+    for piece in pieces(batches, "text", 1 << 20):
         texts = pc.fill_null(piece.column("text"), "").cast(pa.binary())
         data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
         bounds = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)])

@@ -48,4 +48,4 @@ def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> Iterator[np.nda
         if end - start >= width:
             yield np.unique(rolled[start:end - width + 1])
         else:
-            yield _rolled(words[start:end], int(end - start))[:1]
+            yield _rolled(words[start:end], int(end - start))[:end - start]
