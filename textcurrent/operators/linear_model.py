@@ -157,13 +157,14 @@ class LinearModel:
         Rows equal in ``keys`` must be exact copies (as export records are). They are
         collapsed in the same shuffle that sums the token weights: a key seen in ``c``
         copies of an ``n``-token row gathers ``c * max(n, 1)`` exploded rows, so dividing
-        the sums by ``c`` is exact.
+        the sums by ``c`` is exact. ``keep`` columns, which may hold long texts, join the
+        sums afterwards and are never repeated per token.
         """
         keep = list(keep or [])
         k = self.n_classes
         # Tokens are materialised once; exploding and sizing then reuse the column.
-        tokenized = df.select(*keys, *keep, tokens.alias("_tokens"))
-        exploded = tokenized.select(*keys, *keep, F.size("_tokens").alias("_n"),
+        tokenized = df.select(*keys, tokens.alias("_tokens"))
+        exploded = tokenized.select(*keys, F.size("_tokens").alias("_n"),
                                     F.explode_outer("_tokens").alias("token"))
         vecs = self.weights
         if vecs is None:
@@ -171,13 +172,15 @@ class LinearModel:
         if self.vocabulary_size <= BROADCAST_TOKENS:
             vecs = F.broadcast(vecs)
         weights = exploded.join(vecs, "token", "left").select(
-            *keys, *keep, "_n", *[F.col("vec")[i].alias(f"_w{i}") for i in range(k)])
+            *keys, "_n", *[F.col("vec")[i].alias(f"_w{i}") for i in range(k)])
         summed = (weights.groupBy(*keys)
-                  .agg(*[F.first(c).alias(c) for c in keep],
-                       F.count(F.lit(1)).alias("_rows"), F.max("_n").alias("_n"),
+                  .agg(F.count(F.lit(1)).alias("_rows"), F.max("_n").alias("_n"),
                        *[F.sum(f"_w{i}").alias(f"_s{i}") for i in range(k)]))
         copies = F.expr("_rows div greatest(_n, 1)")
         scores = F.array(*[F.expr(f"cast({self.biases[i]} + coalesce(_s{i}, 0) div _copies as int)")
                            for i in range(k)])
-        return (summed.withColumn("_copies", copies)
-                .select(*keys, *keep, scores.alias(out)))
+        scored = summed.withColumn("_copies", copies).select(*keys, scores.alias(out))
+        if not keep:
+            return scored
+        return (df.select(*keys, *keep).dropDuplicates(keys).join(scored, keys)
+                .select(*keys, *keep, out))

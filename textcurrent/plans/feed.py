@@ -17,9 +17,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import Window
 
 from textcurrent.operators import scan
+from textcurrent.plans.landing import RAW
+from textcurrent.session import run_folder
 from textcurrent.sources.tables import read_table
+from textcurrent.sources.topics import TopicSource
 
 FIELDS = ["label", "post_id", "posted_at", "query_tag", "user_name", "body"]
 BOM = "\ufeff"
@@ -31,8 +35,8 @@ _FIELD = r'(?:"' + _CONTENT + r'"|(?!")[^,]*+)'
 _COMPLETE_FROM_OUT = r"(?s)\A" + _FIELD + r"(?:," + _FIELD + r")*+\z"
 # A line that, read from inside a quoted field, closes it and ends outside quotes.
 _COMPLETE_FROM_IN = r"(?s)\A" + _CONTENT + r'"(?:,' + _FIELD + r")*+\z"
-# One field at a time, each after the previous one.
-_FIELD_AT = r'(?s)\G(?:\A|,)("' + _CONTENT + r'"|(?!")[^,]*+)'
+# One field at a time, each after a comma, in a record that a comma was put before.
+_FIELD_AT = r'(?s)\G,("' + _CONTENT + r'"|(?!")[^,]*+)'
 
 
 def clean_lines(lines: DataFrame) -> DataFrame:
@@ -69,7 +73,7 @@ def records(lines: DataFrame, chunk_size: int = scan.DEFAULT_CHUNK) -> DataFrame
 
 def split_fields(record: F.Column) -> F.Column:
     """The fields of a record, unquoted ("" inside quotes becomes ")."""
-    raw = F.regexp_extract_all(record, F.lit(_FIELD_AT), 1)
+    raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD_AT), 1)
     return F.transform(raw, lambda f: F.when(
         f.startswith('"'),
         F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')).otherwise(f))
@@ -121,28 +125,33 @@ def raw_messages(parsed: DataFrame) -> DataFrame:
                        F.col("body").alias("tweet"), value.alias("value"))
 
 
-def publish_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each good record's label and text as one JSON message for the raw topic."""
-    return raw_messages(parse_feed_csv(spark, data_dir))
-
-
-def publish_feed(spark: SparkSession, data_dir: str, topic_dir: str, quarantine_dir: str,
-                 partitions: int = 4) -> DataFrame:
-    """Publish good records as unkeyed raw-topic messages to a topic directory and write
-    rejected records, with file, line and reason, to a quarantine table."""
-    parsed = parse_feed_csv(spark, data_dir).persist()
-    msgs = raw_messages(parsed)
-    ordered = F.xxhash64("source_file", "line_no")
-    (msgs.select(F.lit("raw_posts").alias("topic"),
-                 F.pmod(ordered, F.lit(partitions)).cast("int").alias("partition"),
-                 F.col("line_no").alias("offset"), F.lit(None).cast("binary").alias("key"),
-                 F.col("value").cast("binary").alias("value"),
-                 F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestamp_type"),
-                 "source_file")
-     .write.mode("append").parquet(topic_dir))
+def publish_feed(parsed: DataFrame, target: TopicSource, quarantine_dir: str,
+                 partitions: int = 4) -> None:
+    """Publish good records as unkeyed messages of the raw topic and write the rejected ones,
+    with file, line and reason, to a quarantine table.
+
+    A file's messages share a partition, in record order. The file's number, in name order,
+    makes up the high digits of their offsets, so no two messages have the same position.
+    """
+    files = (parsed.select("source_file").distinct()
+             .withColumn("file", F.row_number().over(Window.orderBy("source_file"))))
+    messages = raw_messages(parsed).join(files, "source_file").select(
+        F.lit(RAW).alias("topic"), F.pmod("file", F.lit(partitions)).cast("int").alias("partition"),
+        (F.col("file").cast("long") * 2**40 + F.col("line_no")).cast("long").alias("offset"),
+        F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestamp_type"))
+    target.publish(messages)
     (parsed.where(F.col("corrupt").isNotNull())
      .select("source_file", "line_no", F.lit("bad_record").alias("reason"),
              F.col("corrupt").alias("record"))
      .write.mode("append").parquet(quarantine_dir))
-    parsed.unpersist()
-    return msgs
+
+
+def publish_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish each good record's label and text to the raw topic, quarantine the others, and
+    report what was published."""
+    folder = run_folder(spark, "publish_feed_to_topic")
+    parse_feed_csv(spark, data_dir).write.parquet(f"{folder}/parsed")
+    parsed = spark.read.parquet(f"{folder}/parsed")
+    publish_feed(parsed, TopicSource(f"{folder}/raw_topic"), f"{folder}/quarantine")
+    return raw_messages(parsed)

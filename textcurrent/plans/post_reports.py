@@ -14,6 +14,8 @@ from textcurrent.functions import dates, text
 from textcurrent.operators.linear_model import LinearModel
 from textcurrent.operators.rows import POST_KEY, distinct_posts, spread, trimmed_id, user_key
 from textcurrent.plans.posts import posts, scored_posts
+from textcurrent.session import run_folder
+from textcurrent.sinks.versions import VersionTable
 
 
 def _classified_with(spark: SparkSession, data_dir: str, model: LinearModel | None,
@@ -145,34 +147,38 @@ def polarity_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.col("posts") / label_total).alias("share"))
 
 
-def posts_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per trimmed post id: the version from the greatest (source_file, line_no)."""
-    return merge_current_posts(None, posts(spark, data_dir))
+def post_versions(spark: SparkSession, path: str) -> VersionTable:
+    """The table of post versions at ``path``: a post id, file and line name one version."""
+    return VersionTable(spark, path, ["post_id", "source_file", "line_no"])
 
 
-def merge_current_posts(current_versions: DataFrame | None, new_posts: DataFrame) -> DataFrame:
-    """Merge export rows into the current-post table; idempotent and order-free.
+def merge_posts(table: VersionTable, new_posts: DataFrame) -> None:
+    """Merge export rows into a table of post versions; rows without an id are left out."""
+    table.merge(new_posts.select(trimmed_id("post_id").alias("post_id"), "label", "posted_at",
+                                 "user_name", "body", "source_file", "line_no")
+                .where("post_id != ''"))
 
-    The state is the set of distinct versions per id, keyed by (post_id, source_file,
-    line_no), so merging the same rows twice, or in any split or order, gives one table.
-    ``current_versions`` is a previous result of this function (or None).
-    """
-    new = (new_posts.select(trimmed_id("post_id").alias("post_id"), "label", "posted_at",
-                            "user_name", "body", "source_file", "line_no")
-           .where(F.col("post_id").isNotNull() & (F.col("post_id") != "")))
-    if current_versions is not None:
-        new = new.unionByName(current_versions.select(new.columns))
-    versions = new.dropDuplicates(["post_id", "source_file", "line_no"])
+
+def current_posts(versions: DataFrame) -> DataFrame:
+    """One row per post id: its version with the greatest source_file, then line_no."""
     latest = F.max(F.struct("source_file", "line_no", "label", "posted_at", "user_name", "body"))
-    return (versions.groupBy("post_id")
-            .agg(latest.alias("v"), F.count(F.lit(1)).alias("versions"))
+    return (versions.groupBy("post_id").agg(latest.alias("v"), F.count("*").alias("versions"))
             .select("post_id", "v.label", "v.posted_at", "v.user_name", "v.body",
                     "v.source_file", "v.line_no", "versions"))
 
 
+def posts_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of every exported post, without keeping a table."""
+    rows = posts(spark, data_dir).withColumn("post_id", trimmed_id("post_id")).where("post_id != ''")
+    # One shuffle by id serves both dropping repeated records and choosing the version.
+    return current_posts(rows.repartition("post_id").dropDuplicates(["post_id", *POST_KEY]))
+
+
 def posts_current_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current-post table after merging the whole export."""
-    return posts_current(spark, data_dir)
+    """Merge the whole export into a table of post versions and return the current ones."""
+    table = post_versions(spark, f"{run_folder(spark, 'posts_current_upsert')}/versions")
+    merge_posts(table, posts(spark, data_dir))
+    return current_posts(table.read())
 
 
 def post_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -208,11 +214,11 @@ VALID_LABELS = ["0", "2", "4"]
 
 def validation_reasons(df: DataFrame) -> DataFrame:
     """Add ``reasons`` (failed checks, in REASONS order) and ``valid`` to export rows."""
-    blank = r"^[\s\x{00A0}\x{2000}-\x{200A}\x{3000}]*$"
+    blank = rf"\A{text.WHITESPACE_CLASS}*\z"
     missing_id = F.col("post_id").isNull() | F.col("post_id").rlike(blank)
     checks = {
         "missing_id": missing_id,
-        "bad_id": ~missing_id & ~F.col("post_id").rlike(r"^[0-9]{1,19}$"),
+        "bad_id": ~missing_id & ~F.col("post_id").rlike(r"\A[0-9]{1,19}\z"),
         "bad_label": ~F.coalesce(F.col("label").isin(VALID_LABELS), F.lit(False)),
         "bad_date": ~dates.is_strict_posted_at("posted_at"),
         "missing_user": F.col("user_name").isNull() | (F.col("user_name") == ""),
@@ -223,21 +229,18 @@ def validation_reasons(df: DataFrame) -> DataFrame:
     return df.withColumn("reasons", reasons).withColumn("valid", F.size("reasons") == 0)
 
 
-def validate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct record's failed checks and whether it is valid."""
-    rows = distinct_posts(spread(posts(spark, data_dir)), "post_id", "label", "posted_at",
-                          "user_name", "body")
-    return validation_reasons(rows).select(*POST_KEY, "reasons", "valid")
-
-
 def route_validated_posts(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
-    """Write valid records to ``out_dir/table=clean`` and failing ones, with their reasons,
-    to ``out_dir/table=quarantine``; return the report read back from both tables."""
+    """Write valid records to ``out_dir/table=clean`` and failing ones, with their reasons, to
+    ``out_dir/table=quarantine`` in one pass; return both as read back."""
     rows = distinct_posts(spread(posts(spark, data_dir)), "post_id", "label", "posted_at",
                           "user_name", "body", "query_tag")
     checked = validation_reasons(rows).withColumn(
         "table", F.when(F.col("valid"), F.lit("clean")).otherwise(F.lit("quarantine")))
-    # One pass writes both tables: table=clean/ and table=quarantine/.
     checked.write.mode("overwrite").partitionBy("table").parquet(out_dir)
-    back = spark.read.parquet(out_dir)
-    return back.select(*POST_KEY, "reasons", "valid")
+    return spark.read.parquet(out_dir)
+
+
+def validate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route every distinct record to a clean or a quarantine table; report the failed checks."""
+    out_dir = f"{run_folder(spark, 'validate_posts')}/routed"
+    return route_validated_posts(spark, data_dir, out_dir).select(*POST_KEY, "reasons", "valid")

@@ -10,11 +10,14 @@ into the Parquet scan.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textcurrent import schemas
+from textcurrent.sinks.batches import write_batch
+from textcurrent.sources.tables import table_path
 
 
 @dataclass
@@ -22,13 +25,12 @@ class TopicSource:
     """Where topics live: ``kind`` is "directory" (a Parquet path) or "kafka" (servers)."""
     location: str
     kind: str = "directory"
-    file_glob: str | None = None
     options: dict[str, str] = field(default_factory=dict)
 
     @classmethod
     def log_table(cls, data_dir: str, table: str = "topic_log") -> "TopicSource":
         """The retained log kept as one table in a folder of tables."""
-        return cls(location=data_dir.rstrip("/"), file_glob=f"{table}.parquet")
+        return cls(location=table_path(data_dir, table))
 
     # ------------------------------------------------------------------ batch
     def read(self, spark: SparkSession, topic: str | list[str] | None = None,
@@ -45,7 +47,7 @@ class TopicSource:
             if end:
                 reader = reader.option("endingOffsets", _offset_json(topic, end))
             return reader.load().withColumnRenamed("timestampType", "timestamp_type")
-        df = self._reader(spark.read).parquet(self.location)
+        df = spark.read.schema(schemas.TOPIC_MESSAGE).parquet(self.location)
         return _bounded(df, topic, partitions, start, end)
 
     # ------------------------------------------------------------------ stream
@@ -62,24 +64,39 @@ class TopicSource:
             opts["startingOffsets"] = starting
             return (spark.readStream.format("kafka").options(**opts).load()
                     .withColumnRenamed("timestampType", "timestamp_type"))
-        reader = self._reader(spark.readStream)
-        if starting == "latest":
-            reader = reader.option("latestFirst", "true").option("maxFileAge", "0")
+        reader = spark.readStream.schema(schemas.TOPIC_MESSAGE)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        df = reader.parquet(self.location)
+        # As a pattern, the path may name one file as well as a folder of them.
+        folder, _, name = self.location.rstrip("/").rpartition("/")
+        df = reader.parquet(self.location if set(name) & set("*?[{") else f"{folder}/{{{name}}}")
+        if starting == "latest":
+            now = datetime.now(timezone.utc)
+            df = df.where(F.col("_metadata.file_modification_time") > F.lit(now))
         return _bounded(df, topic, partitions, None, None)
 
-    def _reader(self, reader):
-        reader = reader.schema(schemas.TOPIC_MESSAGE)
-        if self.file_glob:
-            reader = reader.option("pathGlobFilter", self.file_glob)
-        return reader
+    # ------------------------------------------------------------------ publish
+    def publish(self, messages: DataFrame, batch_id: int | None = None) -> None:
+        """Append full message rows to their topics.
+
+        A directory keeps the rows' own positions, and a micro-batch that is replayed under its
+        ``batch_id`` replaces its earlier attempt. Kafka assigns positions itself.
+        """
+        if self.kind == "kafka":
+            (messages.select("topic", "key", "value").write.format("kafka")
+             .option("kafka.bootstrap.servers", self.location).options(**self.options).save())
+        elif batch_id is None:
+            messages.write.mode("append").parquet(self.location)
+        else:
+            write_batch(messages, self.location, batch_id)
 
     def kafka_options(self, topic: str | list[str] | None,
                       partitions: list[int] | None = None) -> dict[str, str]:
-        """Options for Spark's Kafka connector: subscribe to topics or assign partitions."""
-        opts = {"kafka.bootstrap.servers": self.location, "failOnDataLoss": "false",
+        """Options for Spark's Kafka connector: subscribe to topics or assign partitions.
+
+        Expired offsets fail a query; pass ``failOnDataLoss`` as "false" to read on after them.
+        """
+        opts = {"kafka.bootstrap.servers": self.location,
                 "kafkaConsumer.pollTimeoutMs": "120000", **self.options}
         topics = [topic] if isinstance(topic, str) else list(topic or [])
         if partitions is not None:

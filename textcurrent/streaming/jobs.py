@@ -64,13 +64,13 @@ def relay_tagged_topic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------- classify
-def run_classify(source: DataFrame, model: LinearModel, out: str, quarantine: str,
+def run_classify(source: DataFrame, model: LinearModel, target: TopicSource, quarantine: str,
                  checkpoint: str):
-    """Score each tagged message's whole text and publish {"message", "sentiment"} records.
+    """Score each tagged message's whole text and publish {"message", "sentiment"} records to
+    the scored topic at ``target``.
 
     Scoring needs a join and a per-message sum, so it runs on each micro-batch inside
-    foreachBatch; the batch's rows are written to a folder named by its batch id, so a
-    replayed batch replaces its own output.
+    foreachBatch. In a topic directory a replayed batch replaces its own output.
     """
     def score(batch: DataFrame, batch_id: int) -> None:
         decoded = batch.select("partition", "offset", "timestamp", "value",
@@ -78,7 +78,7 @@ def run_classify(source: DataFrame, model: LinearModel, out: str, quarantine: st
         good = decoded.where(F.col("message").isNotNull())
         scored = landing.classify_messages(good.select("partition", "offset", "message"), model)
         scored = scored.withColumn("value", F.to_json(F.struct("message", "sentiment")))
-        write_batch(scored, out, batch_id)
+        target.publish(_as_messages(scored, topics.SCORED), batch_id)
         bad = decoded.where(F.col("message").isNull()).select(
             "partition", "offset", "value",
             F.when(F.col("value").isNull(), P.NULL_PAYLOAD).otherwise(P.INVALID_UTF8).alias("reason"))
@@ -91,10 +91,14 @@ def classify_tagged_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuously classify every decodable tagged message with the linear model."""
     paths = RunPaths.fresh(spark, "classify_tagged_stream")
     model = LinearModel.from_tables(spark, data_dir)
-    run_classify(_log(data_dir).stream(spark, topics.TAGGED), model, paths.sink,
+    scored = TopicSource(paths.sink)
+    run_classify(_log(data_dir).stream(spark, topics.TAGGED), model, scored,
                  paths.quarantine, paths.checkpoint)
-    return (read_batches(spark, paths.sink)
-            .select("partition", "offset", "message", "sentiment", "value"))
+    value = F.col("value").cast("string")
+    return (scored.read(spark, topics.SCORED)
+            .select("partition", "offset", value.alias("value"),
+                    F.from_json(value, "message STRING, sentiment INT").alias("record"))
+            .select("partition", "offset", "record.message", "record.sentiment", "value"))
 
 
 # ----------------------------------------------------------------------------- landing
@@ -163,11 +167,10 @@ def console_preview_people(spark: SparkSession, data_dir: str, rows: int = 20) -
         "partition", "offset", "name", "age")
 
 
-# CSV options that keep every space and tell an empty string ("") from a NULL (nothing).
-CSV_WRITE_OPTIONS = {"header": "false", "quoteAll": "true", "quote": '"', "escape": '"',
-                     "nullValue": None, "emptyValue": '""',
-                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# CSV options that keep every space and tell an empty string ("") from a NULL (nothing). The
+# reader takes unquoted nothing for its null value, which therefore must not be empty itself.
 CSV_READ_OPTIONS = {"header": "false", "quote": '"', "escape": '"', "emptyValue": "",
+                    "nullValue": "\x00",
                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                     "mode": "PERMISSIVE", "multiLine": "true"}
 PAIR_CSV_SCHEMA = "partition INT, offset BIGINT, field1 STRING, field2 STRING"
@@ -178,11 +181,18 @@ def run_land_pairs_csv(source: DataFrame, out: str, checkpoint: str | None):
     checkpoint."""
     require_checkpoint(checkpoint)
     rows = landing.decode_pairs(source)
-    writer = rows.writeStream.format("csv").outputMode("append")
-    for k, v in CSV_WRITE_OPTIONS.items():
-        if v is not None:
-            writer = writer.option(k, v)
-    return run_available(writer, checkpoint, out)
+    lines = rows.select(csv_line(*rows.columns).alias("value"))
+    return run_available(lines.writeStream.format("text").outputMode("append"), checkpoint, out)
+
+
+def csv_line(*columns: str) -> F.Column:
+    """One CSV record: every value quoted, and nothing at all for a NULL.
+
+    Spark's CSV writer quotes either both or neither of NULL and the empty string.
+    """
+    quoted = [F.concat(F.lit('"'), F.replace(F.col(c).cast("string"), F.lit('"'), F.lit('""')),
+                       F.lit('"')) for c in columns]
+    return F.concat_ws(",", *[F.coalesce(q, F.lit("")) for q in quoted])
 
 
 def read_pairs_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -213,11 +223,7 @@ def subscribe_topic_stream(spark: SparkSession, data_dir: str, topic: str = topi
                            starting: str = "earliest") -> DataFrame:
     """Stream every partition of a topic from the earliest or the latest position."""
     paths = RunPaths.fresh(spark, "subscribe_topic_stream")
-    stream = _log(data_dir).stream(spark, topic)
-    if starting == "latest":
-        started = time.time()
-        stream = stream.where(F.col("_metadata.file_modification_time")
-                              > F.lit(started).cast("timestamp"))
+    stream = _log(data_dir).stream(spark, topic, starting=starting)
     run_available(stream.select(*TOPIC_COLUMNS).writeStream.format("parquet")
                   .outputMode("append"), paths.checkpoint, paths.sink)
     return spark.read.schema(schemas.TOPIC_MESSAGE).parquet(paths.sink).select(*TOPIC_COLUMNS)
@@ -338,11 +344,10 @@ def messages_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- quarantine
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route every message to the landing path (ok) or the quarantine (with its reason)."""
+    """Route every message, payload included, to the landing path (ok) or the quarantine."""
     paths = RunPaths.fresh(spark, "quarantine_bad_messages")
     routed = landing.quarantine_split(_log(data_dir).stream(spark)).select(
-        "topic", "partition", "offset", "reason", "route",
-        F.when(F.col("route") == landing.QUARANTINE, F.col("value")).alias("payload"))
+        *TOPIC_COLUMNS, "reason", "route")
     run_available(routed.writeStream.format("parquet").outputMode("append").partitionBy("route"),
                   paths.checkpoint, paths.sink)
     return spark.read.parquet(paths.sink).select("topic", "partition", "offset", "reason")
