@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textcurrent import schemas
-from textcurrent.functions import payloads, text
+from textcurrent.functions import text
 from textcurrent.operators.linear_model import LinearModel
-from textcurrent.operators.rows import spread
 from textcurrent.sources.tables import read_table
 
 # Words that each add 2 to class 1 (abusive) in the fixed two-class model.
@@ -34,23 +33,11 @@ def tagged_message(label: F.Column, tweet: F.Column) -> F.Column:
 
 
 def classify_labelled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Class of each labelled document's text, with the tagged message it travels as.
-
-    The scored record {"message", "sentiment"} is encoded to bytes and decoded back, the
-    same round trip the streaming pipeline makes through the scored topic.
-    """
+    """Class of each labelled document's text, with the tagged message it travels as."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
     model = two_class_model(spark)
-    joined = spread(docs.join(labels, "doc_id"))
-    tweet = F.coalesce(F.col("text"), F.lit(""))
-    scored = joined.select(
-        "doc_id", F.col("toxic").cast("string").alias("source_label"),
-        tagged_message(F.col("toxic").cast("string"), tweet).alias("message"),
+    label, tweet = F.col("toxic").cast("string"), F.coalesce(F.col("text"), F.lit(""))
+    return docs.join(labels, "doc_id").select(
+        "doc_id", label.alias("source_label"), tagged_message(label, tweet).alias("message"),
         model.argmax(model.scores(text.word_tokens(tweet))).alias("sentiment"))
-    value = F.to_json(F.struct("message", "sentiment")).cast("binary")
-    obj = payloads.parse_object(payloads.utf8_text(value))
-    return scored.select(
-        "doc_id", "source_label",
-        payloads.field_value(obj, "message", "string").alias("message"),
-        payloads.field_value(obj, "sentiment", "int32").alias("sentiment"))

@@ -5,13 +5,14 @@ These are Column/DataFrame transforms shared by the batch reports and the stream
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textcurrent import schemas
 from textcurrent.functions import payloads as P
 from textcurrent.operators.linear_model import LinearModel
 from textcurrent.functions import text
+from textcurrent.sources.tables import read_table
 
 RAW, TAGGED, SCORED, PEOPLE, PAIRS = ("raw_posts", "tagged_posts", "scored_posts",
                                       "people_feed", "pair_feed")
@@ -107,6 +108,19 @@ def decode_pairs(messages: DataFrame) -> DataFrame:
                            P.field_value(obj, "field2", "string").alias("field2"))
 
 
+def decode_event_props(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The integer ``k`` of every event's JSON properties, and whether they fail the schema.
+
+    A missing ``k`` is no failure; a wrong type, a value beyond 32 bits or text that is not a
+    JSON object is one.
+    """
+    events = read_table(spark, data_dir, "events").select(
+        "event_id", F.col("props").cast("binary").alias("value"))
+    staged = _staged(events).withColumn("reason", _reason_of_staged(schemas.EVENT_PROPS))
+    return staged.select("event_id", P.field_value(F.col("_obj"), "k", "int32").alias("k"),
+                         (~F.col("reason").isin(P.OK, P.NO_KNOWN_KEYS)).alias("flagged"))
+
+
 # Schema of each topic's records and whether a prefix or the dict-literal form applies.
 TOPIC_RULES = {
     RAW: (schemas.RAW_RECORD, None, False),

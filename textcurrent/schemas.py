@@ -79,6 +79,7 @@ RAW_RECORD = (("sentiment", "string"), ("tweet", "string"))
 SCORED_RECORD = (("message", "string"), ("sentiment", "int32"))
 PERSON_RECORD = (("name", "string"), ("age", "int32"))
 PAIR_RECORD = (("field1", "string"), ("field2", "string"))
+EVENT_PROPS = (("k", "int32"),)
 DOCUMENT_RECORD = (("doc_id", "int64"), ("text", "string"))
 
 TAG_PREFIX = "Processed: "

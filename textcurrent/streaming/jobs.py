@@ -322,6 +322,28 @@ def class_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
                       "sentiment", "messages")
 
 
+def emotion_surge_alerts(spark: SparkSession, data_dir: str, factor: float = 3,
+                         min_messages: int = 3) -> DataFrame:
+    """Hours in which a class gets over ``factor`` times its hourly mean of the day before.
+
+    The stream keeps the count of each class and hour as checkpointed state; late messages count
+    in their own hour. The first 24 hours give no alerts, for want of a day to compare with.
+    """
+    return surges(class_counts_hourly(spark, data_dir), factor, min_messages)
+
+
+def surges(hourly: DataFrame, factor: float, min_messages: int) -> DataFrame:
+    """Alerts from counts per class and hour (``window_start``, ``sentiment``, ``messages``)."""
+    hour = F.unix_timestamp("window_start")
+    day = Window.partitionBy("sentiment").orderBy(hour).rangeBetween(-24 * 3600, -1)
+    first = hourly.agg(F.min("window_start").alias("first"))
+    return (hourly.withColumn("previous_day", F.coalesce(F.sum("messages").over(day), F.lit(0)))
+            .join(F.broadcast(first), F.col("window_start") >= F.col("first") + F.expr("INTERVAL 24 HOURS"))
+            .where((F.col("messages") >= min_messages)
+                   & (24 * F.col("messages") > factor * F.col("previous_day")))
+            .select(F.col("window_start").alias("hour"), "sentiment", "messages", "previous_day"))
+
+
 def class_trend_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each class's share of landed scored messages in 6-hour windows sliding by 1 hour."""
     out = _windowed_counts(spark, _landed_scored_stream(spark, data_dir), "class_trend_sliding",
