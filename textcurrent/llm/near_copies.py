@@ -110,18 +110,21 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     stage = Stage(docs.sparkSession, "near-copies")
     texts = docs.select("doc_id", "text")
     signed = stage.keep(texts.mapInArrow(_signatures, SIGNATURES))
-    twins = signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("doc_id").alias("twin"))
+    # Sums are written before they are joined back, so that the joins deal both sides anew and
+    # can split a very common set or bucket.
+    twins = stage.keep(signed.where("n_shingles > 0").groupBy("set_key")
+                       .agg(F.min("doc_id").alias("twin"), F.count("*").alias("n")).where("n > 1").drop("n"))
     signed = stage.keep(signed.join(twins, "set_key", "left")
                         .select("doc_id", "n_shingles", F.coalesce("twin", "doc_id").alias("twin"),
-                                F.when(F.col("doc_id") == F.col("twin"), F.col("signature"))
+                                F.when(F.col("doc_id") == F.coalesce("twin", "doc_id"), F.col("signature"))
                                 .alias("signature")))
 
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(
         k, F.slice("signature", k * ROWS + 1, F.lit(ROWS))))
     placed = (signed.where("signature is not null")
               .select(F.col("doc_id").alias("id"), F.posexplode(bands).alias("band", "bucket")))
-    hubs = (placed.groupBy("bucket").agg(F.min("id").alias("a"), F.count("*").alias("n"))
-            .where("n > 1").drop("n"))
+    hubs = stage.keep(placed.groupBy("bucket").agg(F.min("id").alias("a"), F.count("*").alias("n"))
+                      .where("n > 1").drop("n"))
     shared = stage.keep(placed.join(hubs, "bucket").select("bucket", "band", "id", "a"))
     wanted = shared.select(F.col("id").alias("doc_id")).distinct()
     sets = stage.keep(texts.join(wanted, "doc_id").mapInArrow(_sets, SETS))
