@@ -60,6 +60,19 @@ def test_near_copies_match_brute_force(spark, texts):
         i: (len(s), root[i], root[i] == i) for i, s in enumerate(sets)}
 
 
+def test_near_copies_in_a_crowd_of_one_template(spark, monkeypatch):
+    """Pairs of close variants find each other among many that are just too different."""
+    monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", 3000, raising=False)  # several blocks a bucket
+    draw, template, texts = random.Random(21), [f"w{i}" for i in range(304)], []
+    for variant in range(100):
+        places = draw.sample(range(2, 304, 5), 8)
+        for half, own in (("a", places[:6]), ("b", places[2:])):
+            texts.append(" ".join(f"v{variant}{half}" if i in own else w for i, w in enumerate(template)))
+    draw.shuffle(texts)
+    rows = near_copies.near_copy_groups(table(spark, texts)).collect()
+    assert {r.doc_id: r.component_id for r in rows} == dict(enumerate(components(texts)[1]))
+
+
 def test_near_copies_of_repeated_rows_and_empty_table(spark):
     rows = near_copies.near_copy_groups(table(spark, ["a b", "a b", "c"], [7, 7, 3])).collect()
     assert sorted((r.doc_id, r.component_id) for r in rows) == [(3, 3), (7, 7), (7, 7)]

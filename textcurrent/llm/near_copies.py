@@ -7,6 +7,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
@@ -20,7 +21,7 @@ from textcurrent.sources.tables import read_table
 SIMILARITY_PERCENT = 75
 BANDS, ROWS = 40, 5          # a pair at the threshold shares a band with probability 0.99998
 UNIVERSE = 1 << 20           # positions that the two permutations act on
-NEIGHBOURS = 4               # how many places apart sorted bucket members are compared
+BLOCK_SHINGLES = 1 << 17     # shingles of the bucket members that are compared at once, about
 
 SIGNATURES = "doc_id long, n_shingles long, set_key binary, signature array<int>"
 SETS = "doc_id long, shingles array<long>"
@@ -65,21 +66,40 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             [piece.column("doc_id"), pa.array(sets, pa.list_(pa.int64()))], ["doc_id", "shingles"])
 
 
-def _adjacent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of rows at most NEIGHBOURS places apart in one bucket but of different groups."""
-    held = None
-    for batch in batches:
-        now = pa.Table.from_batches([batch]).select(["bucket", "id", "label"])
-        table = pa.concat_tables([held, now]) if held is not None else now
-        old = held.num_rows if held is not None else 0
-        bucket, node, label = (c.to_numpy() for c in table.columns)
-        for apart in range(1, NEIGHBOURS + 1):
-            left = np.arange(max(old - apart, 0), max(len(node) - apart, 0))
-            left = left[(bucket[left] == bucket[left + apart]) & (label[left] != label[left + apart])]
-            one, two = node[left], node[left + apart]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.minimum(one, two)), pa.array(np.maximum(one, two))], ["a", "b"])
-        held = table.slice(max(table.num_rows - NEIGHBOURS, 0))
+def _cell_links(cell: pa.Table) -> pa.Table:
+    """Links that join the groups of a cell's members, from exact comparisons.
+
+    Every member is compared with all later ones, or, in a cell of two blocks, every member of
+    the first with all of the second; only those that links already join are passed over.
+    """
+    cell = cell.sort_by([("block", "ascending"), ("id", "ascending")])
+    node, label, block = (cell.column(c).to_numpy().copy() for c in ("id", "label", "block"))
+    sets = cell.column("shingles").combine_chunks()
+    size = pc.list_value_length(sets).to_numpy().astype(np.int64)
+    ends = np.cumsum(size)
+    begins = ends - size
+    distinct, code = np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    marked = np.zeros(len(distinct), np.int32)
+    two_blocks = cell.column("left")[0] != cell.column("right")[0]
+    second = int((block == block[0]).sum())
+    links = []
+    for i in range(second if two_blocks else len(node) - 1):
+        start = second if two_blocks else i + 1
+        low, high = np.minimum(size[start:], size[i]), np.maximum(size[start:], size[i])
+        open_ = (label[start:] != label[i]) & (100 * low >= SIMILARITY_PERCENT * high)
+        if not open_.any():
+            continue
+        own = code[begins[i]:ends[i]]
+        marked[own] = 1
+        both = np.add.reduceat(marked[code[begins[start]:]], begins[start:] - begins[start])
+        marked[own] = 0
+        near = start + np.flatnonzero(
+            open_ & (100 * both >= SIMILARITY_PERCENT * (size[start:] + size[i] - both)))
+        groups, at = np.unique(label[near], return_index=True)
+        links += [(node[i], node[j]) for j in near[at]]
+        label[np.isin(label, groups)] = label[i]
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()),
+                     "b": pa.array([b for _, b in links], pa.int64())})
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -103,9 +123,9 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     texts have no shingles and stand alone. An empty table gives an empty result.
 
     Within a bucket of similar signatures, members are compared with the bucket's first
-    document, then, where that leaves several groups, with their neighbours in the order of
-    their further signature. So comparisons grow with the number of documents, whatever the
-    size of a group of near copies.
+    document. Where that leaves several groups, all members of different groups are compared,
+    so no two documents that share a bucket are missed. A large bucket is dealt into blocks,
+    and each pair of blocks is a task's work of its own.
     """
     stage = Stage(docs.sparkSession, "near-copies")
     texts = docs.select("doc_id", "text")
@@ -122,29 +142,30 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     bands = F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda k: F.xxhash64(
         k, F.slice("signature", k * ROWS + 1, F.lit(ROWS))))
     placed = (signed.where("signature is not null")
-              .select(F.col("doc_id").alias("id"), F.posexplode(bands).alias("band", "bucket")))
+              .select(F.col("doc_id").alias("id"), "n_shingles", F.explode(bands).alias("bucket")))
     hubs = stage.keep(placed.groupBy("bucket").agg(F.min("id").alias("a"), F.count("*").alias("n"))
                       .where("n > 1").drop("n"))
-    shared = stage.keep(placed.join(hubs, "bucket").select("bucket", "band", "id", "a"))
+    shared = stage.keep(placed.join(hubs, "bucket").select("bucket", "id", "n_shingles", "a"))
     wanted = shared.select(F.col("id").alias("doc_id")).distinct()
     sets = stage.keep(texts.join(wanted, "doc_id").mapInArrow(_sets, SETS))
 
     near_hub = stage.keep(_confirmed(
         shared.where("a != id").select("a", F.col("id").alias("b")).distinct(), sets))
-    label = near_hub.groupBy(F.col("b").alias("id")).agg(F.min("a").alias("label"))
-    marked = (shared.drop("a").join(label, "id", "left")
-              .withColumn("label", F.coalesce("label", "id")))
-    mixed = (marked.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-             .where("low != high").select("bucket"))
-    further = F.slice(F.concat("signature", "signature"), (F.col("band") + 1) * ROWS + 1, F.lit(15))
-    ordered = stage.keep(
-        marked.join(mixed, "bucket")
-        .join(signed.select(F.col("doc_id").alias("id"), "signature"), "id")
-        .select("bucket", further.alias("further"), "id", "label"))
-    beside = (ordered.repartitionByRange("bucket", "further", "id")
-              .sortWithinPartitions("bucket", "further", "id")
-              .mapInArrow(_adjacent, "a long, b long").distinct())
-    links = near_hub.union(_confirmed(beside, sets))
+    groups = connected_components(near_hub, stage)
+    rest = stage.keep(shared.where("a != id").join(groups, "id", "left")
+                      .select("bucket", "id", "n_shingles", F.coalesce("root", "id").alias("label")))
+    mixed = stage.keep(rest.groupBy("bucket").agg(
+        F.min("label").alias("low"), F.max("label").alias("high"),
+        F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("blocks")).where("low != high"))
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    cells = stage.keep(
+        rest.join(mixed, "bucket")
+        .select("bucket", "id", "label", F.pmod(F.xxhash64("id"), "blocks").alias("block"), other.alias("other"))
+        .select("bucket", F.least("block", "other").alias("left"), F.greatest("block", "other").alias("right"),
+                "block", "id", "label"))
+    within = (cells.join(sets.withColumnRenamed("doc_id", "id"), "id")
+              .groupBy("bucket", "left", "right").applyInArrow(_cell_links, "a long, b long"))
+    links = near_hub.union(within)
 
     roots = connected_components(links, stage)
     return (signed.join(roots, signed.twin == roots.id, "left")
