@@ -87,6 +87,20 @@ def test_main_texts(spark):
     assert rows.count() == len(pages) and rows.limit(0).count() == 0
 
 
+def test_main_texts_of_pages_that_differ_in_structure(spark):
+    """Invented pages of one host: no two have the same elements, and some have no article."""
+    pages = [(i, f"<html><body class='post-{i} has-sidebar'><div class='with-comments'><article id=post-{i}>"
+                 f"<h1>Title {i}</h1><div class=part{'x' * i}><p>Text {i}</div><p class=imprint>Nobody Press</p>"
+                 f"</article></div><section id=comments><article><p>Fine</article></section>") for i in range(8)]
+    pages += [(20, "<body class=has-sidebar><div><h1>Plain</h1><p>No article element</div>")]
+    pages += [(i, "<body><article><h2>Copied</h2><p>Everywhere</article>") for i in range(30, 60)]
+    docs = spark.createDataFrame([(i, f"https://three.example/{i}", html) for i, html in pages],
+                                 "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in main_text.main_texts(docs).collect()}
+    assert found == ({i: f"Title {i}\n\nText {i}" for i in range(8)} | {20: "Plain\n\nNo article element"}
+                     | {i: "Copied\n\nEverywhere" for i in range(30, 60)})
+
+
 def test_pipeline_stages(spark, scratch_dir):
     draw = random.Random(10)
     prose = lambda n: " ".join("".join(draw.choices("aeioustrnl", k=6)) for _ in range(n))

@@ -3,15 +3,16 @@
 from __future__ import annotations
 
 import re
-from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from textcurrent.llm.arrow import pieces
-from textcurrent.llm.page_blocks import blocks, matched, tree_of
+from textcurrent.llm.page_blocks import blocks
 from textcurrent.llm.staging import Stage
 from textcurrent.sources.tables import read_table
 
@@ -26,59 +27,63 @@ ASIDE_NAMES = re.compile(
     r"(?=$|[._-])")
 ARTICLE = re.compile(r"(?:^|/)(?:article|main)\b")
 
-PARSED = "page_id long, url string, host string, nodes array<string>, node array<int>, texts array<string>"
+NUMBER = re.compile(r"\d+")
 
+PARSED = "page_id long, url string, host string, slots array<long>, texts array<string>"
 
-def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batches, "html"):
-        nodes, places, texts = [], [], []
-        for html in piece.column("html").to_pylist():
-            found = blocks(html)
-            order = {path: i for i, path in enumerate(dict.fromkeys(path for path, _ in found))}
-            nodes.append(list(order))
-            places.append([order[path] for path, _ in found])
-            texts.append([text for _, text in found])
-        yield pa.RecordBatch.from_arrays(
-            [*(piece.column(c) for c in ("page_id", "url", "host")), pa.array(nodes, pa.list_(pa.string())),
-             pa.array(places, pa.list_(pa.int32())), pa.array(texts, pa.list_(pa.string()))],
-            ["page_id", "url", "host", "nodes", "node", "texts"])
 
+@lru_cache(maxsize=1 << 16)
+def beside_article(path: str, wrapper: str = "") -> bool:
+    """Whether a node lies in a menu, header, footer, advert, form, comment or the like.
 
-def beside_article(path: str) -> bool:
-    """Whether a node lies in a menu, header, footer, advert, form, comment or the like."""
-    return any(step.partition(".")[0] in ASIDE_TAGS or ASIDE_NAMES.search("." + step.partition(".")[2])
-               for step in path.split("/"))
-
+    Names on html, body and the elements of ``wrapper`` say what the page has, not what it is.
+    """
+    at = ""
+    for step in path.split("/"):
+        at += step + "/"
+        tag, _, names = step.partition(".")
+        if tag in ASIDE_TAGS:
+            return True
+        if tag not in ("html", "body") and not f"{wrapper}/".startswith(at) and ASIDE_NAMES.search("." + names):
+            return True
+    return False
+
+
+def article_blocks(found: list[tuple[str, str]]) -> list[tuple[str, str]]:
+    """The blocks of a page that may be its article: those in article or main elements, if any.
+
+    The elements around the first article are its wrapper, unless more text stands outside of
+    articles; then it is taken for a comment or a teaser, and their names count.
+    """
+    wrapper = ""
+    for path, _ in found:
+        article = ARTICLE.search(path)
+        if article and not beside_article(path, path[:article.start()]):
+            around = path[:article.start()]
+            within = sum(len(text) for other, text in found if other.startswith(path[:article.end()])
+                         and not beside_article(other, around))
+            outside = sum(len(text) for other, text in found
+                          if not ARTICLE.search(other) and not beside_article(other))
+            wrapper = around if within >= outside else ""
+            break
+    inside = [block for block in found if not beside_article(block[0], wrapper)]
+    return [block for block in inside if ARTICLE.search(block[0])] or inside
+
+
+@lru_cache(maxsize=1 << 16)
+def slot(path: str) -> int:
+    """A node's place in the pages of its host; numbers in names, as in post-123, don't count."""
+    return xxh3_64_intdigest(NUMBER.sub("", path)) - (1 << 63)
 
-def content_nodes(trees: list[tuple[list[str], list[int], list[int]]]) -> list[list[int]]:
-    """For each of a host's page trees, which of its text nodes hold content.
 
-    A tree comes as its nodes, the pages with text at each, and on how many of these the
-    commonest text stands; the first tree is the commonest. The others are aligned to it, and
-    aligned nodes are judged together: constant ones are template, varying ones content. If
-    every node is constant, the pages are copies of one article and all of it is content.
-    """
-    reference = tree_of(trees[0][0])
-    pages, constant, slots = defaultdict(int), defaultdict(int), []
-    for nodes, seen, same in trees:
-        pairs = dict(matched(tree_of(nodes), reference))
-        slots.append([pairs.get(node, node) for node in nodes])
-        for slot, n, top in zip(slots[-1], seen, same):
-            pages[slot] += n
-            constant[slot] += top
-    inside = [slot for slot in pages if not beside_article(slot)]
-    inside = [slot for slot in inside if ARTICLE.search(slot)] or inside
-    varying = {slot for slot in inside if pages[slot] < CONSTANT_PAGES
-               or constant[slot] <= CONSTANT_SHARE * pages[slot]}
-    content = varying or set(inside)
-    return [[i for i, slot in enumerate(own) if slot in content] for own in slots]
-
-
-def _wrapper(host: pa.Table) -> pa.Table:
-    rows = sorted(host.to_pylist(), key=lambda r: (-r["pages"], r["nodes"]))
-    found = content_nodes([(r["nodes"], r["seen"], r["same"]) for r in rows])
-    return pa.table({"host": [r["host"] for r in rows], "tree": pa.array([r["tree"] for r in rows], pa.int64()),
-                     "content": pa.array(found, pa.list_(pa.int32()))})
+def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for piece in pieces(batches, "html"):
+        found = [article_blocks(blocks(html)) for html in piece.column("html").to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [*(piece.column(c) for c in ("page_id", "url", "host")),
+             pa.array([[slot(path) for path, _ in page] for page in found], pa.list_(pa.int64())),
+             pa.array([[text for _, text in page] for page in found], pa.list_(pa.string()))],
+            ["page_id", "url", "host", "slots", "texts"])
 
 
 def main_texts(pages: DataFrame) -> DataFrame:
@@ -88,28 +93,27 @@ def main_texts(pages: DataFrame) -> DataFrame:
     joined by an empty line, and is empty if there are none; null and empty pages give an empty
     text. Pages with a null or odd URL share one nameless host. Repeated rows give a row each.
 
-    All pages of a host are counted node by node: how many have text there, and how many the
-    same. Only these counts, one row for each distinct tree of a host, meet in one place, where
-    the trees are aligned and template is told from content.
+    Where the article stands is judged page by page. Nodes at the same place in a host's pages
+    are then judged together: a place where most of them have one text is template. Copies of
+    an article count once. Only sums by host and place are shuffled, so no task has all pages
+    of a host.
     """
     stage = Stage(pages.sparkSession, "main-texts")
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^[A-Za-z][^:/]*://([^/?#]*)", 1))
     parsed = stage.keep(pages.select("page_id", "url", host.alias("host"), "html")
-                        .mapInArrow(_parsed, PARSED).withColumn("tree", F.xxhash64("nodes")))
-    seen = (parsed.select("host", "tree", F.explode(F.array_distinct(F.arrays_zip(
-                "node", F.transform("texts", lambda t: F.xxhash64(t)).alias("text")))).alias("at"))
-            .groupBy("host", "tree", "at").agg(F.count("*").alias("n"))
-            .groupBy("host", "tree", "at.node").agg(F.sum("n").alias("seen"), F.max("n").alias("same"))
-            .groupBy("host", "tree").agg(F.array_sort(F.collect_list(F.struct("node", "seen", "same")))
-                                         .alias("counts")))
-    trees = parsed.groupBy("host", "tree").agg(F.count("*").alias("pages"), F.first("nodes").alias("nodes"))
-    wrappers = stage.keep(
-        trees.join(seen, ["host", "tree"])
-        .select("host", "tree", "pages", "nodes", "counts.seen", "counts.same")
-        .groupBy("host").applyInArrow(_wrapper, "host string, tree long, content array<int>"))
-    chosen = F.filter(F.arrays_zip("node", "texts"), lambda b: F.array_contains("content", b.node))
-    text = F.coalesce(F.array_join(F.transform(chosen, lambda b: b.texts), "\n\n"), F.lit(""))
-    return (parsed.join(wrappers, ["host", "tree"], "left").select("page_id", "url", text.alias("text"))
+                        .mapInArrow(_parsed, PARSED))
+    marks = F.array_distinct(F.arrays_zip("slots", F.transform("texts", lambda t: F.xxhash64(t)).alias("text")))
+    template = stage.keep(
+        parsed.select("host", F.xxhash64("slots", "texts").alias("article"), marks.alias("marks"))
+        .dropDuplicates(["host", "article"]).select("host", F.explode("marks").alias("at"))
+        .groupBy("host", "at").agg(F.count("*").alias("n"))
+        .groupBy("host", "at.slots").agg(F.sum("n").alias("seen"), F.max("n").alias("same"))
+        .where((F.col("seen") >= CONSTANT_PAGES) & (F.col("same") > CONSTANT_SHARE * F.col("seen")))
+        .groupBy("host").agg(F.collect_list("slots").alias("template")))
+    chosen = F.filter(F.arrays_zip("slots", "texts"),
+                      lambda b: ~F.coalesce(F.array_contains("template", b.slots), F.lit(False)))
+    text = F.array_join(F.transform(chosen, lambda b: b.texts), "\n\n")
+    return (parsed.join(template, "host", "left").select("page_id", "url", text.alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))
 
 

@@ -1,4 +1,4 @@
-"""Text blocks of web pages and the folded element tree that they stand in."""
+"""Text blocks of web pages and the elements that they stand in."""
 
 from __future__ import annotations
 
@@ -78,37 +78,3 @@ def blocks(html: str | None) -> list[tuple[str, str]]:
     words.append(html[at:])
     close()
     return found
-
-
-Tree = dict[str, list[str]]
-
-
-def tree_of(paths: list[str]) -> Tree:
-    """Each node's children in page order; nodes are known by their paths, the root by ''."""
-    tree: Tree = {"": []}
-    for path in paths:
-        steps = path.split("/") if path else []
-        for depth in range(len(steps)):
-            node = "/".join(steps[:depth + 1])
-            if node not in tree:
-                tree[node] = []
-                tree["/".join(steps[:depth])].append(node)
-    return tree
-
-
-def matched(one: Tree, two: Tree, a: str = "", b: str = "") -> list[tuple[str, str]]:
-    """Simple tree matching: the largest set of node pairs that keeps parents and order.
-
-    Children are paired in order, as in a longest common subsequence, by how many nodes their
-    own subtrees match.
-    """
-    if a.rpartition("/")[2] != b.rpartition("/")[2]:
-        return []
-    above: list[list[tuple[str, str]]] = [[] for _ in range(len(two[b]) + 1)]
-    for left in one[a]:
-        row: list[list[tuple[str, str]]] = [[]]
-        for j, right in enumerate(two[b]):
-            both = matched(one, two, left, right)
-            row.append(max(above[j + 1], row[j], above[j] + both if both else [], key=len))
-        above = row
-    return [(a, b), *above[-1]]
