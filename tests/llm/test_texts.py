@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -23,6 +24,16 @@ def test_licences(spark):
     assert licences.scan_licences(docs.limit(0), known).collect() == []
 
 
+def test_whole_texts_of_long_licences(spark, scratch_dir):
+    files = {f.stem: f.read_text() for f in Path(licence_texts.__file__).with_name("licence_files").glob("*.txt")}
+    names = ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    docs = spark.createDataFrame([(i, files.get(name, "").upper()) for i, name in enumerate(names)],
+                                 "doc_id long, text string")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    rows = licences.document_licences(spark, scratch_dir).collect()
+    assert {r.doc_id: r.licence for r in rows} == dict(enumerate(names))
+
+
 def test_ids_and_text_equal_the_library(spark):
     if "TOKENIZER_DIR" not in os.environ:
         pytest.skip("TOKENIZER_DIR is not set")

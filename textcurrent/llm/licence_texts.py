@@ -1,4 +1,11 @@
-"""Texts and one-line notices of common licences, as their stewards publish them."""
+"""Texts and one-line notices of common licences, as their stewards publish them.
+
+Long licences lie in ``licence_files``, one file each, named by licence identifier.
+"""
+
+from pathlib import Path
+
+_TERMS_END = "END OF TERMS AND CONDITIONS"   # what follows tells how to apply the licence
 
 _MIT_PERMISSION = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal
@@ -71,6 +78,17 @@ WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
 See the License for the specific language governing permissions and
 limitations under the License."""
 
+
+def _long_texts() -> list[tuple[str, str]]:
+    """The whole files, and their terms alone where an appendix follows."""
+    found = []
+    for file in sorted(Path(__file__).with_name("licence_files").glob("*.txt")):
+        text = file.read_text(encoding="utf-8")
+        terms, end, _ = text.partition(_TERMS_END)
+        found += [(file.stem, text)] + ([(file.stem, terms), (file.stem, terms + end)] if end else [])
+    return found
+
+
 # Licence identifier and text; a licence may have several texts.
 LICENCES = [
     ("MIT", _MIT_PERMISSION),
@@ -93,4 +111,5 @@ LICENCES = [
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
+    *_long_texts(),
 ]
