@@ -44,7 +44,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Every remaining text with its place in a training batch."""
-    return packing.pack_documents(docs)
+    return packing.pack_by_tokens(docs)
 
 
 STAGES = [

@@ -76,6 +76,20 @@ def test_packing_keeps_every_row_within_the_budget(spark):
     assert packing.pack_documents(docs.limit(0)).collect() == []
 
 
+def test_packing_counts_the_ids_of_texts_without_spaces(spark, scratch_dir):
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.skip("TOKENIZER_DIR is not set")
+    texts = [None, "", "two words", "漢字" * 2000, "Donaudampfschifffahrt " * 50]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    library = piece_codec.SentencePieceProcessor(
+        model_file=os.path.join(os.environ["TOKENIZER_DIR"], piece_codec.MODEL_FILE))
+    rows = packing.document_batches(spark, scratch_dir).collect()
+    assert {r.doc_id: r.n_tokens for r in rows} == {
+        i: len(library.encode(t or "", add_bos=True, add_eos=True)) for i, t in enumerate(texts)}
+    assert all(r.n_tokens <= r.padded_length for r in rows)
+
+
 def page(title, body):
     """An invented page with the usual parts around its article."""
     return (f"<!DOCTYPE html><html><head><title>{title}</title><script>var t='</p>';</script></head><body>"

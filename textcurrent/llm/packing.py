@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from textcurrent.llm.piece_codec import count_tokens
+from textcurrent.llm.staging import Stage
 from textcurrent.sources.tables import read_table
 
 BUCKETS = 32                 # widths that batches may have
@@ -96,6 +98,15 @@ def pack_documents(docs: DataFrame, length: Column | None = None) -> DataFrame:
                     (F.col("order") % F.col("b.rows") + 1).cast("int").alias("position")))
 
 
+def pack_by_tokens(docs: DataFrame) -> DataFrame:
+    """``pack_documents`` by the number of ids that the piece codec gives each text.
+
+    The counts are written once, as both the histogram and the batches need them.
+    """
+    counted = Stage(docs.sparkSession, "token-counts").keep(count_tokens(docs))
+    return pack_documents(counted, F.col("n_tokens"))
+
+
 def document_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch of every document."""
-    return pack_documents(read_table(spark, data_dir, "documents")).drop("text")
+    return pack_by_tokens(read_table(spark, data_dir, "documents")).drop("text")

@@ -62,14 +62,24 @@ class WordTable:
             self.ids[word] = packed(ids)
             self.decoded[word] = " " + text
 
-    def code(self, text: str) -> tuple[bytes, str]:
-        """Ids of the whole text between begin and end, and the text they decode to."""
-        if not text:
-            return self.begin + self.end, ""
+    def words(self, text: str) -> list[str]:
+        """The marked words of a text, all of which the table then has."""
         words = WORD_START.split(text)
         if len(self.ids) > TABLE_WORDS:
             self.clear()
         self.add(set(words))
+        return words
+
+    def count(self, text: str) -> int:
+        """How many ids the text has, with begin and end."""
+        size = sum(len(self.ids[word]) for word in self.words(text)) if text else 0
+        return (len(self.begin) + size + len(self.end)) // 4
+
+    def code(self, text: str) -> tuple[bytes, str]:
+        """Ids of the whole text between begin and end, and the text they decode to."""
+        if not text:
+            return self.begin + self.end, ""
+        words = self.words(text)
         return (b"".join([self.begin, *map(self.ids.__getitem__, words), self.end]),
                 "".join(map(self.decoded.__getitem__, words))[1:])
 
@@ -112,6 +122,20 @@ def encode_texts(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(_coder(_model(model_path), _codes), CODES)
 
 
+def count_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
+    """``doc_id`` and ``text`` with ``n_tokens``, the ids of the text with begin and end."""
+    model = _model(model_path)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = WordTable(model)
+        for piece in pieces(batches, "text"):
+            sizes = [table.count(text or "") for text in piece.column("text").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(sizes, pa.int64())],
+                                             ["doc_id", "text", "n_tokens"])
+
+    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, text string, n_tokens long")
+
+
 def token_digests(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Token count and digests of ids and decoded text for every document."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
