@@ -14,6 +14,8 @@ from textcurrent.llm.folds import held_out
 from textcurrent.llm.staging import Stage
 from textcurrent.sources.tables import read_table
 
+PASSAGE_WORDS = 50           # repeated passages of more words are cut
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the toxicity model does not reject; null and empty texts stay."""
@@ -36,8 +38,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """All documents, without the long passages that they repeat; ``n_chars`` follows the text."""
-    cut = repeated_spans.cut_repeated_spans(docs).select("doc_id", F.col("kept").alias("text"))
+    """All documents, without passages of over 50 words that they repeat; ``n_chars`` follows the text."""
+    # One word more has at least a letter a word and the spaces between.
+    found = repeated_spans.cut_repeated_spans(docs, 2 * PASSAGE_WORDS + 1, PASSAGE_WORDS)
+    cut = found.select("doc_id", F.col("kept").alias("text"))
     changed = docs.drop("text", "n_chars").join(cut, "doc_id")
     return changed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 

@@ -126,6 +126,18 @@ def test_main_texts_of_pages_that_differ_in_structure(spark):
                      | {i: "Copied\n\nEverywhere" for i in range(30, 60)})
 
 
+def test_repeated_passages_are_cut_from_51_words_on(spark):
+    draw = random.Random(3)
+    prose = lambda n, k: " ".join("".join(draw.choices("abcdefghijklmnop", k=k)) for _ in range(n))
+    short, usual, tiny, chinese = prose(50, 5), prose(51, 5), prose(51, 1), "".join(map(chr, range(0x4E00, 0x4E00 + 140)))
+    texts = [f"{prose(30, 6)} {passage} {prose(30, 6)}" for passage in (short, usual, tiny, chinese) for _ in "ab"]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    left = {r.doc_id: r.text for r in corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()}
+    assert left[0] == texts[0] and left[1] == texts[1]
+    for i, passage in zip(range(2, 8), (usual, usual, tiny, tiny, chinese, chinese)):
+        assert passage not in left[i] and len(left[i]) <= len(texts[i]) - len(passage)
+
+
 def test_pipeline_stages(spark, scratch_dir):
     draw = random.Random(10)
     prose = lambda n: " ".join("".join(draw.choices("aeioustrnl", k=6)) for _ in range(n))

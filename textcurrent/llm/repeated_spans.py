@@ -58,19 +58,19 @@ class SuffixLevels:
         return found
 
 
-def _samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _samples(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches, "text", 1 << 20):
         texts = pc.fill_null(piece.column("text"), "").cast(pa.binary())
         data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
         bounds = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)])
-        text, first, last, anchor, stretch = samples(data, bounds, LENGTH)
+        text, first, last, anchor, stretch = samples(data, bounds, length)
         yield pa.RecordBatch.from_arrays(
             [piece.column("doc_id").take(pa.array(text)), pa.array(first, pa.int32()),
              pa.array(last, pa.int32()), pa.array(anchor), pa.array(stretch)],
             ["doc_id", "first", "last", "anchor", "stretch"])
 
 
-def _settled(group: pa.Table) -> pa.Table:
+def _settled(group: pa.Table, length: int) -> pa.Table:
     """Compare all strings of a group's stretches.
 
     Gives the runs of strings that the open stretches share with others. Where the anchor's
@@ -78,11 +78,11 @@ def _settled(group: pa.Table) -> pa.Table:
     """
     size = pc.binary_length(group.column("bytes")).to_numpy().astype(np.int64)
     data = np.frombuffer(b"".join(group.column("bytes").to_pylist()), np.uint8)
-    hashes = RollingHash(data).all_of(LENGTH)
+    hashes = RollingHash(data).all_of(length)
     begin = np.cumsum(size) - size
     row = np.repeat(np.arange(len(size)), size)[:len(hashes)]
     place = np.arange(len(hashes)) - begin[row]
-    real = place + LENGTH <= size[row]
+    real = place + length <= size[row]
     hashes, row, place = hashes[real], row[real], place[real]
     _, code, count = np.unique(hashes, return_inverse=True, return_counts=True)
     dealt, open_ = (group.column(c).to_numpy()[row] for c in ("dealt", "open"))
@@ -103,7 +103,15 @@ def _settled(group: pa.Table) -> pa.Table:
         "hash": pa.array(hashes[one].view(np.int64), mask=np.arange(len(one)) < len(head))})
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _short(raw: np.ndarray, begins: np.ndarray, ends: np.ndarray, words: int) -> np.ndarray:
+    """Which runs have neither LENGTH bytes nor more than ``words`` whole words."""
+    letter = np.concatenate([[False], raw > 32, [False]])
+    starts = np.concatenate([[0], np.cumsum(letter[1:-1] & ~letter[:-2])])
+    whole = starts[ends] - starts[begins] - (letter[ends] & letter[ends + 1])
+    return (ends - begins < LENGTH) & (whole <= words)
+
+
+def _cut(batches: Iterator[pa.RecordBatch], length: int, words: int) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches, "text"):
         rows = []
         for text, spans in zip(piece.column("text").to_pylist(), piece.column("spans")):
@@ -112,8 +120,14 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if spans.is_valid:
                 first, last = (f.to_numpy() for f in spans.values.flatten())
                 np.add.at(edge, np.minimum(first, len(raw)), 1)
-                np.add.at(edge, np.minimum(last.astype(np.int64) + LENGTH, len(raw)), -1)
+                np.add.at(edge, np.minimum(last.astype(np.int64) + length, len(raw)), -1)
             gone = np.cumsum(edge)[:-1] > 0
+            if words and gone.any():
+                change = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
+                begins, ends = change[::2], change[1::2]
+                short = _short(raw, begins, ends, words)
+                for begin, end in zip(begins[short], ends[short]):
+                    gone[begin:end] = False
             kept = raw[~gone].tobytes()
             runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
             rows.append((len(raw), int(gone.sum()), runs, sha256(kept).hexdigest(),
@@ -125,9 +139,9 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
-def repeated_strings(texts: DataFrame, stage: Stage) -> DataFrame:
-    """Where strings of LENGTH bytes start that also start elsewhere: ``(doc_id, first, last)``."""
-    runs = stage.keep(texts.mapInArrow(_samples, SAMPLES))
+def repeated_strings(texts: DataFrame, stage: Stage, length: int = LENGTH) -> DataFrame:
+    """Where strings of ``length`` bytes start that also start elsewhere: ``(doc_id, first, last)``."""
+    runs = stage.keep(texts.mapInArrow(lambda batches: _samples(batches, length), SAMPLES))
     levels, cuts = SuffixLevels(stage), runs.approxQuantile(
         "doc_id", [i / BATCHES for i in range(1, BATCHES)], 0.01)
     batch = sum((F.coalesce((F.col("doc_id") > c).cast("int"), F.lit(0)) for c in cuts), F.lit(0))
@@ -156,16 +170,19 @@ def repeated_strings(texts: DataFrame, stage: Stage) -> DataFrame:
     stretches = texts.join(places, "doc_id").select(
         "group", "dealt", "open", "doc_id", "first",
         F.substring(F.col("text").cast("binary"), F.col("first") + 1,
-                    F.col("last") - F.col("first") + LENGTH).alias("bytes"))
+                    F.col("last") - F.col("first") + length).alias("bytes"))
     settled = stage.keep(stretches.groupBy("group").applyInArrow(
-        _settled, "doc_id long, first int, last int, open boolean, hash long"))
+        lambda group: _settled(group, length), "doc_id long, first int, last int, open boolean, hash long"))
     again = settled.where("hash is not null").groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
     return (same.union(settled.where("hash is null").select("doc_id", "first", "last"))
             .union(settled.where("open").join(again, "hash").select("doc_id", "first", "last")))
 
 
-def cut_repeated_spans(docs: DataFrame) -> DataFrame:
-    """Remove every byte covered by a 400-byte string that also starts anywhere else.
+def cut_repeated_spans(docs: DataFrame, length: int = LENGTH, words: int = 0) -> DataFrame:
+    """Remove every byte covered by a string of ``length`` bytes that also starts anywhere else.
+
+    With ``words``, a run of such bytes stays if it has at most so many words and is shorter
+    than LENGTH bytes; the latter removes long passages in scripts without spaces.
 
     Takes ``doc_id`` and ``text`` and returns, for each row, ``doc_id``, ``n_bytes``,
     ``n_removed``, ``n_spans`` (maximal removed runs), ``kept_sha256`` of the remaining bytes and
@@ -173,15 +190,16 @@ def cut_repeated_spans(docs: DataFrame) -> DataFrame:
     one is empty; strings never cross documents, may overlap, and are judged on the input.
     Repeated rows repeat all their long strings. A row without doc_id is never cut.
 
-    Each text gives a sample for about every 130 bytes. Only samples whose anchor occurs again
+    At 400 bytes, each text gives a sample for about every 130 bytes; shorter strings need more. Only samples whose anchor occurs again
     are looked at further, and only stretches that differ from all others at the anchor are
     compared string by string, in groups of bounded size.
     """
     texts = docs.select("doc_id", "text")
     stage = Stage(docs.sparkSession, "repeated-spans")
-    spans = (repeated_strings(texts, stage).groupBy("doc_id")
+    spans = (repeated_strings(texts, stage, length).groupBy("doc_id")
              .agg(F.collect_list(F.struct("first", "last")).alias("spans")))
-    return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(_cut, CUT)
+    return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+        lambda batches: _cut(batches, length, words), CUT)
 
 
 def document_spans(spark: SparkSession, data_dir: str) -> DataFrame:
