@@ -7,7 +7,6 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from textcurrent import schemas
 from textcurrent.plans import documents, posts, topics
 from textcurrent.sources.topics import TopicSource
 from textcurrent.streaming import jobs
@@ -43,12 +42,12 @@ def test_relay_restart_is_exactly_once(spark, sf001, scratch_dir):
     second = log.where(F.col("offset") % 2 == 1)
     first.coalesce(1).write.parquet(os.path.join(staged, "part1"))
     out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
-    src = TopicSource(staged + "/*")
-    jobs.run_relay(src.stream(spark, topics.RAW), out, ckpt)
+    src, target = TopicSource(staged + "/*"), TopicSource(out)
+    jobs.run_relay(src.stream(spark, topics.RAW), target, ckpt)
     second.coalesce(1).write.parquet(os.path.join(staged, "part2"))
-    jobs.run_relay(src.stream(spark, topics.RAW), out, ckpt)
-    jobs.run_relay(src.stream(spark, topics.RAW), out, ckpt)
-    landed = spark.read.schema(schemas.TOPIC_MESSAGE).parquet(out)
+    jobs.run_relay(src.stream(spark, topics.RAW), target, ckpt)
+    jobs.run_relay(src.stream(spark, topics.RAW), target, ckpt)
+    landed = target.read(spark)
     assert landed.count() == log.count()
     assert landed.select("partition", "offset").distinct().count() == log.count()
     prefix = bytearray(b"Processed: ")

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from textcurrent.sources.tables import read_table
 
@@ -93,8 +94,15 @@ def with_token_ids(df: DataFrame, model: TransformerModel, text: str) -> DataFra
 
 
 def with_class(df: DataFrame, model: TransformerModel, text: str) -> DataFrame:
-    """Replace column ``text`` by ``sentiment``, the class that the transformer gives it."""
+    """Replace column ``text`` by ``sentiment``, the class that the transformer gives it.
+
+    Each distinct text is classified once and its class joined back, as running the model costs
+    far more than moving the text. A NULL text counts as empty.
+    """
     def make() -> Callable:
         encode, classify = model.encoder(), model.classifier()
         return lambda texts: pa.array(classify(encode(texts)), pa.int32())
-    return _mapped(df, text, "sentiment", "int", make)
+
+    rows = df.withColumn("_text", F.coalesce(F.col(text), F.lit(""))).drop(text)
+    distinct = rows.select("_text").distinct().withColumn("_input", F.col("_text"))
+    return rows.join(_mapped(distinct, "_input", "sentiment", "int", make), "_text").drop("_text")

@@ -17,11 +17,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import Window
 
 from textcurrent.operators import scan
 from textcurrent.plans.landing import RAW
 from textcurrent.session import run_folder
+from textcurrent.sources import folders
 from textcurrent.sources.tables import read_table
 from textcurrent.sources.topics import TopicSource
 
@@ -125,26 +125,24 @@ def raw_messages(parsed: DataFrame) -> DataFrame:
                        F.col("body").alias("tweet"), value.alias("value"))
 
 
-def publish_feed(parsed: DataFrame, target: TopicSource, quarantine_dir: str,
-                 partitions: int = 4) -> None:
-    """Publish good records as unkeyed messages of the raw topic and write the rejected ones,
-    with file, line and reason, to a quarantine table.
+def publish_feed(parsed: DataFrame, target: TopicSource, quarantine_dir: str, publisher: str,
+                 batch_id: int = 0, partitions: int = 4) -> None:
+    """Publish good records to the raw topic and write the rejected ones, with file, line and
+    reason, to a quarantine table. The same batch of a publisher is taken once only.
 
-    A file's messages share a partition, in record order. The file's number, in name order,
-    makes up the high digits of their offsets, so no two messages have the same position.
+    The message key names a record's file and line, so that later stages can trace it. A file's
+    messages share a partition, in record order.
     """
-    files = (parsed.select("source_file").distinct()
-             .withColumn("file", F.row_number().over(Window.orderBy("source_file"))))
-    messages = raw_messages(parsed).join(files, "source_file").select(
-        F.lit(RAW).alias("topic"), F.pmod("file", F.lit(partitions)).cast("int").alias("partition"),
-        (F.col("file").cast("long") * 2**40 + F.col("line_no")).cast("long").alias("offset"),
-        F.lit(None).cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
-        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestamp_type"))
-    target.publish(messages)
-    (parsed.where(F.col("corrupt").isNotNull())
-     .select("source_file", "line_no", F.lit("bad_record").alias("reason"),
-             F.col("corrupt").alias("record"))
-     .write.mode("append").parquet(quarantine_dir))
+    key = F.to_json(F.struct("source_file", "line_no"))
+    messages = raw_messages(parsed).select(
+        F.lit(RAW).alias("topic"),
+        F.pmod(F.xxhash64("source_file"), F.lit(partitions)).cast("int").alias("partition"),
+        key.cast("binary").alias("key"), F.col("value").cast("binary").alias("value"),
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestamp_type"), "source_file", "line_no")
+    target.publish(messages, publisher, batch_id, ("source_file", "line_no"))
+    rejected = parsed.where(F.col("corrupt").isNotNull()).select(
+        "source_file", "line_no", F.lit("bad_record").alias("reason"), F.col("corrupt").alias("record"))
+    folders.write_once(rejected, quarantine_dir, folders.batch_name(publisher, batch_id))
 
 
 def publish_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,5 +151,5 @@ def publish_feed_to_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "publish_feed_to_topic")
     parse_feed_csv(spark, data_dir).write.parquet(f"{folder}/parsed")
     parsed = spark.read.parquet(f"{folder}/parsed")
-    publish_feed(parsed, TopicSource(f"{folder}/raw_topic"), f"{folder}/quarantine")
+    publish_feed(parsed, TopicSource(f"{folder}/raw_topic"), f"{folder}/quarantine", "feed")
     return raw_messages(parsed)

@@ -55,7 +55,8 @@ def decode_scored(messages: DataFrame) -> DataFrame:
               .when(F.col("message").isNull() | F.col("sentiment").isNull(), P.WRONG_TYPE)
               .when(~F.col("sentiment").between(MIN_CLASS, MAX_CLASS), "out_of_range")
               .otherwise(P.OK))
-    return staged.select("partition", "offset", "timestamp", "value", "message", "sentiment",
+    key = [c for c in ("key",) if c in messages.columns]
+    return staged.select("partition", "offset", "timestamp", *key, "value", "message", "sentiment",
                          reason.alias("reason"))
 
 
@@ -131,8 +132,24 @@ TOPIC_RULES = {
 }
 
 
+def typed_name(field: str, kind: str) -> str:
+    """A record field's name among those of all topics, where one name may have two types."""
+    return f"{field}_{kind}"
+
+
+def _record(topic: Column) -> Column:
+    """The fields of all topics' records; those of other topics are null."""
+    fields = {}
+    for name, (rules, _, _) in TOPIC_RULES.items():
+        for field, kind in rules:
+            fields.setdefault((field, kind), []).append(name)
+    return F.struct(*(F.when(topic.isin(names), P.field_value(F.col("_obj"), field, kind))
+                      .alias(typed_name(field, kind)) for (field, kind), names in fields.items()))
+
+
 def quarantine_split(messages: DataFrame) -> DataFrame:
-    """Every message with its reason and its route: landed (ok) or quarantine.
+    """Every message with its reason, its route (landed if ok, or quarantine) and its ``record``
+    of typed fields.
 
     The prefix rule applies to the tagged topic and the dict-literal form to the scored
     topic; each topic's record schema decides the key and type checks.
@@ -155,7 +172,7 @@ def quarantine_split(messages: DataFrame) -> DataFrame:
         r = _reason_of_staged(fields)
         reason = F.when(topic == name, r) if reason is None else reason.when(topic == name, r)
     reason = reason.otherwise(F.lit("unknown_topic"))
-    return (staged.withColumn("reason", reason)
+    return (staged.withColumn("reason", reason).withColumn("record", _record(topic))
             .withColumn("route", F.when(F.col("reason") == P.OK, LANDED).otherwise(QUARANTINE))
             .drop("_text", "_has_prefix", "_body", "_v", "_obj"))
 

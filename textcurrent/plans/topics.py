@@ -80,7 +80,7 @@ def redelivery_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
                     "partitions", "first_ts", "last_ts"))
 
 
-def _relayed_payload(value: F.Column) -> F.Column:
+def relayed_payload(value: F.Column) -> F.Column:
     """The raw payload a tagged payload relays, or NULL if it lacks the prefix."""
     prefix = schemas.TAG_PREFIX.encode("utf-8")
     n = len(prefix)
@@ -93,7 +93,7 @@ def relay_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     log = topic_log(spark, data_dir, [RAW, TAGGED]).where(F.col("value").isNotNull())
     raw = log.where(F.col("topic") == RAW).select("topic", "partition", "offset", "value")
     tagged = (log.where(F.col("topic") == TAGGED)
-              .select("topic", "partition", "offset", _relayed_payload(F.col("value")).alias("inner")))
+              .select("topic", "partition", "offset", relayed_payload(F.col("value")).alias("inner")))
     copies = (tagged.where(F.col("inner").isNotNull())
               .groupBy(F.col("inner").alias("value")).agg(F.count(F.lit(1)).alias("copies")))
     raw_rows = (raw.join(copies, "value", "left")
@@ -131,7 +131,7 @@ def relay_latency_pairs(raw: DataFrame, tagged: DataFrame,
          .select("payload", "_bucket", "timestamp", F.lit(0).alias("_side"),
                  "r_partition", "r_offset", F.lit(None).cast("int").alias("partition"),
                  F.lit(None).cast("long").alias("offset")))
-    t = (tagged.select(_relayed_payload(F.col("value")).alias("payload"), "timestamp",
+    t = (tagged.select(relayed_payload(F.col("value")).alias("payload"), "timestamp",
                        "partition", "offset")
          .where(F.col("payload").isNotNull())
          .select("payload", day.alias("_bucket"), "timestamp", F.lit(1).alias("_side"),
@@ -155,13 +155,6 @@ def relay_latency_pairs(raw: DataFrame, tagged: DataFrame,
                     "timestamp"))
 
 
-def relay_latency_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Relay delay of each tagged message that has a raw source within two days."""
-    raw = topic_log(spark, data_dir, RAW).where(F.col("value").isNotNull())
-    tagged = topic_log(spark, data_dir, TAGGED).where(F.col("value").isNotNull())
-    return relay_latency_pairs(raw, tagged).drop("timestamp")
-
-
 def replay_topic_history(spark: SparkSession, data_dir: str, topic: str = SCORED,
                          start: dict[int, int] | None = None,
                          end: dict[int, int] | None = None) -> DataFrame:

@@ -10,13 +10,12 @@ into the Parquet scan.
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textcurrent import schemas
-from textcurrent.sinks.batches import write_batch
+from textcurrent.sources import folders
 from textcurrent.sources.tables import table_path
 
 
@@ -47,48 +46,69 @@ class TopicSource:
             if end:
                 reader = reader.option("endingOffsets", _offset_json(topic, end))
             return reader.load().withColumnRenamed("timestampType", "timestamp_type")
-        df = spark.read.schema(schemas.TOPIC_MESSAGE).parquet(self.location)
+        reader = spark.read.schema(schemas.TOPIC_MESSAGE).option("recursiveFileLookup", "true")
+        df = reader.parquet(self.location)
         return _bounded(df, topic, partitions, start, end)
 
     # ------------------------------------------------------------------ stream
     def stream(self, spark: SparkSession, topic: str | list[str] | None = None,
                partitions: list[int] | None = None, starting: str = "earliest",
-               max_files_per_trigger: int | None = None) -> DataFrame:
+               max_files_per_trigger: int | None = None, checkpoint: str | None = None) -> DataFrame:
         """The messages of ``topic`` as a stream.
 
-        ``starting`` is "earliest" (the retained history, then new messages) or "latest"
-        (only messages appended after the query starts).
+        ``starting`` is "earliest" (the retained history, then new messages) or "latest" (only
+        messages written from now on). Kafka remembers where a query started; for a directory,
+        the time is kept next to the query's ``checkpoint``, so a restart goes on from there and
+        misses nothing that was written in between.
         """
         if self.kind == "kafka":
             opts = self.kafka_options(topic, partitions)
             opts["startingOffsets"] = starting
             return (spark.readStream.format("kafka").options(**opts).load()
                     .withColumnRenamed("timestampType", "timestamp_type"))
-        reader = spark.readStream.schema(schemas.TOPIC_MESSAGE)
+        reader = spark.readStream.schema(schemas.TOPIC_MESSAGE).option("recursiveFileLookup", "true")
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-        # As a pattern, the path may name one file as well as a folder of them.
-        folder, _, name = self.location.rstrip("/").rpartition("/")
-        df = reader.parquet(self.location if set(name) & set("*?[{") else f"{folder}/{{{name}}}")
+        if set(self.location) & set("*?[{"):
+            df = reader.parquet(self.location)
+        elif folders.is_file(spark, self.location):  # streams take a single file only as a pattern
+            folder, _, name = self.location.rpartition("/")
+            df = reader.parquet(f"{folder}/{{{name}}}")
+        else:
+            folders.make(spark, self.location)
+            df = reader.parquet(self.location)
         if starting == "latest":
-            now = datetime.now(timezone.utc)
-            df = df.where(F.col("_metadata.file_modification_time") > F.lit(now))
+            df = df.where(F.col("_metadata.file_modification_time") > F.lit(_first_start(spark, checkpoint)))
         return _bounded(df, topic, partitions, None, None)
 
     # ------------------------------------------------------------------ publish
-    def publish(self, messages: DataFrame, batch_id: int | None = None) -> None:
-        """Append full message rows to their topics.
-
-        A directory keeps the rows' own positions, and a micro-batch that is replayed under its
-        ``batch_id`` replaces its earlier attempt. Kafka assigns positions itself.
+    def publish(self, messages: DataFrame, publisher: str, batch_id: int = 0,
+                order: tuple[str, ...] = ()) -> None:
+        """Append messages to their topics, once for each ``publisher`` and ``batch_id``.
+
+        A stream names its checkpoint as the publisher, so a batch that is tried again after a
+        failure is published once. Messages without an ``offset`` get positions after the topic's
+        last one, in the given order within each partition; only one publisher at a time may
+        leave positions to the topic. Further columns are kept. Kafka assigns positions itself
+        and may get a batch twice.
         """
         if self.kind == "kafka":
             (messages.select("topic", "key", "value").write.format("kafka")
              .option("kafka.bootstrap.servers", self.location).options(**self.options).save())
-        elif batch_id is None:
-            messages.write.mode("append").parquet(self.location)
-        else:
-            write_batch(messages, self.location, batch_id)
+            return
+        spark = messages.sparkSession
+        name = folders.batch_name(publisher, batch_id)
+        known = dict(n.split(".") for n in folders.names(spark, self.location)
+                     if n[0] not in "._" and n.count(".") == 1)
+        if name in known:
+            return
+        end = max((int(n) for n in known.values() if n.isdigit()), default=0)
+        if "offset" not in messages.columns:
+            messages = (messages.repartitionByRange("partition", *order).sortWithinPartitions("partition", *order)
+                        .withColumn("offset", F.monotonically_increasing_id() + end))
+        staged = folders.stage(messages, self.location)
+        last = spark.read.schema(schemas.TOPIC_MESSAGE).parquet(staged).agg(F.max("offset")).first()[0]
+        folders.move(spark, staged, f"{self.location}/{name}.{end if last is None else max(end, last + 1)}")
 
     def kafka_options(self, topic: str | list[str] | None,
                       partitions: list[int] | None = None) -> dict[str, str]:
@@ -107,6 +127,15 @@ class TopicSource:
         return opts
 
 
+def _first_start(spark: SparkSession, checkpoint: str | None):
+    """When the query of a checkpoint was first started; now, if this is the first time."""
+    now = spark.range(1).select(F.current_timestamp().alias("started"))
+    if checkpoint is None:
+        return now.first()[0]
+    folders.write_once(now, f"{checkpoint.rstrip('/')}-start", "first")
+    return folders.read_all(spark, f"{checkpoint.rstrip('/')}-start").first()[0]
+
+
 def _offset_json(topic, offsets: dict[int, int]) -> str:
     import json
     return json.dumps({topic: {str(p): o for p, o in offsets.items()}})

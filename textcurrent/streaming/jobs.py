@@ -2,8 +2,9 @@
 
 Every job takes ``(spark, data_dir)``, reads the retained log ``topic_log`` of ``data_dir``
 as a stream, writes its sink under a fresh run folder (with its own checkpoint) and returns
-the sink read back as a table. ``run_*`` variants take explicit paths so a deployment can
-keep one checkpoint per query and restart it.
+the sink read back as a table. ``run_*`` variants take explicit paths, so that a deployment can
+keep one checkpoint per query and restart it, and ``every``: an interval such as "10 seconds" at
+which the query looks for new input until it is stopped, instead of ending with the input.
 """
 
 from __future__ import annotations
@@ -19,8 +20,9 @@ from textcurrent.functions import payloads as P
 from textcurrent.operators.linear_model import LinearModel
 from textcurrent.plans import landing, topics
 from textcurrent.sinks.batches import write_batch
+from textcurrent.sources import folders
 from textcurrent.sources.topics import TopicSource
-from textcurrent.streaming.runner import RunPaths, read_batches, require_checkpoint, run_available
+from textcurrent.streaming.runner import RunPaths, read_batches, require_checkpoint, run_stream
 
 TOPIC_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp", "timestamp_type"]
 
@@ -47,30 +49,32 @@ def tag_payload(value) -> F.Column:
     return F.concat(F.lit(prefix), F.coalesce(value, F.lit(bytearray())))
 
 
-def run_relay(source: DataFrame, out: str, checkpoint: str, target_topic: str = topics.TAGGED):
-    """Relay a raw stream to the tagged topic directory ``out``: one message per message."""
-    relayed = source.select("partition", "offset", "key", tag_payload(F.col("value")).alias("value"),
-                            "timestamp")
-    msgs = _as_messages(relayed, target_topic)
-    return run_available(msgs.writeStream.format("parquet").outputMode("append"), checkpoint, out)
+def run_relay(source: DataFrame, target: TopicSource, checkpoint: str, topic: str = topics.TAGGED,
+              every: str | None = None):
+    """Relay a raw stream to the tagged topic at ``target``: one message per message."""
+    def relay(batch: DataFrame, batch_id: int) -> None:
+        target.publish(_as_messages(batch.withColumn("value", tag_payload(F.col("value"))), topic),
+                       checkpoint, batch_id)
+
+    return run_stream(source.writeStream.foreachBatch(relay), checkpoint, every=every)
 
 
 def relay_tagged_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relay every raw message to the tagged topic with the 'Processed: ' prefix."""
     paths = RunPaths.fresh(spark, "relay_tagged_topic")
-    run_relay(_log(data_dir).stream(spark, topics.RAW), paths.sink, paths.checkpoint)
-    return (spark.read.schema(schemas.TOPIC_MESSAGE).parquet(paths.sink)
-            .select("partition", "offset", "value"))
+    target = TopicSource(paths.sink)
+    run_relay(_log(data_dir).stream(spark, topics.RAW), target, paths.checkpoint)
+    return target.read(spark, topics.TAGGED).select("partition", "offset", "value")
 
 
 # ----------------------------------------------------------------------------- classify
 def run_classify(source: DataFrame, model: LinearModel, target: TopicSource, quarantine: str,
-                 checkpoint: str):
+                 checkpoint: str, every: str | None = None):
     """Score each tagged message's whole text and publish {"message", "sentiment"} records to
     the scored topic at ``target``.
 
     Scoring needs a join and a per-message sum, so it runs on each micro-batch inside
-    foreachBatch. In a topic directory a replayed batch replaces its own output.
+    foreachBatch.
     """
     def score(batch: DataFrame, batch_id: int) -> None:
         decoded = batch.select("partition", "offset", "timestamp", "value",
@@ -78,13 +82,13 @@ def run_classify(source: DataFrame, model: LinearModel, target: TopicSource, qua
         good = decoded.where(F.col("message").isNotNull())
         scored = landing.classify_messages(good.select("partition", "offset", "message"), model)
         scored = scored.withColumn("value", F.to_json(F.struct("message", "sentiment")))
-        target.publish(_as_messages(scored, topics.SCORED), batch_id)
+        target.publish(_as_messages(scored, topics.SCORED), checkpoint, batch_id)
         bad = decoded.where(F.col("message").isNull()).select(
             "partition", "offset", "value",
             F.when(F.col("value").isNull(), P.NULL_PAYLOAD).otherwise(P.INVALID_UTF8).alias("reason"))
         write_batch(bad, quarantine, batch_id)
 
-    return run_available(source.writeStream.foreachBatch(score), checkpoint)
+    return run_stream(source.writeStream.foreachBatch(score), checkpoint, every=every)
 
 
 def classify_tagged_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,7 +106,7 @@ def classify_tagged_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------- landing
-def run_land_scored(source: DataFrame, out: str, checkpoint: str):
+def run_land_scored(source: DataFrame, out: str, checkpoint: str, every: str | None = None):
     """Land scored messages through Spark's Parquet file sink (exactly once via its log).
 
     Landed rows and rejects go to one sink partitioned by ``table``: ``landed`` rows carry
@@ -116,8 +120,8 @@ def run_land_scored(source: DataFrame, out: str, checkpoint: str):
         F.when(F.col("table") == landing.LANDED, F.col("sentiment")).alias("sentiment"),
         F.when(F.col("table") == landing.QUARANTINE, F.col("value")).alias("payload"),
         "reason", "table")
-    return run_available(rows.writeStream.format("parquet").outputMode("append")
-                         .partitionBy("table"), checkpoint, out)
+    return run_stream(rows.writeStream.format("parquet").outputMode("append")
+                      .partitionBy("table"), checkpoint, out, every)
 
 
 def read_landed(spark: SparkSession, out: str, table: str = landing.LANDED) -> DataFrame:
@@ -137,7 +141,7 @@ def land_scored_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_landed(spark, paths.sink).select("partition", "offset", "message", "sentiment")
 
 
-def run_land_people(source: DataFrame, out: str, quarantine: str, checkpoint: str):
+def run_land_people(source: DataFrame, out: str, quarantine: str, checkpoint: str, every: str | None = None):
     def land(batch: DataFrame, batch_id: int) -> None:
         rows = landing.decode_people(batch).persist()
         write_batch(rows.select("partition", "offset", "name", "age", "flagged"), out, batch_id)
@@ -145,7 +149,7 @@ def run_land_people(source: DataFrame, out: str, quarantine: str, checkpoint: st
                     quarantine, batch_id)
         rows.unpersist()
 
-    return run_available(source.writeStream.foreachBatch(land), checkpoint)
+    return run_stream(source.writeStream.foreachBatch(land), checkpoint, every=every)
 
 
 def land_people_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,7 +165,7 @@ def console_preview_people(spark: SparkSession, data_dir: str, rows: int = 20) -
     paths = RunPaths.fresh(spark, "console_preview_people")
     parsed = landing.decode_people(_log(data_dir).stream(spark, topics.PEOPLE)).select(
         "partition", "offset", "name", "age")
-    run_available(parsed.writeStream.format("console").option("numRows", rows)
+    run_stream(parsed.writeStream.format("console").option("numRows", rows)
                   .option("truncate", "false").outputMode("append"), paths.checkpoint)
     return landing.decode_people(_log(data_dir).read(spark, topics.PEOPLE)).select(
         "partition", "offset", "name", "age")
@@ -176,13 +180,13 @@ CSV_READ_OPTIONS = {"header": "false", "quote": '"', "escape": '"', "emptyValue"
 PAIR_CSV_SCHEMA = "partition INT, offset BIGINT, field1 STRING, field2 STRING"
 
 
-def run_land_pairs_csv(source: DataFrame, out: str, checkpoint: str | None):
+def run_land_pairs_csv(source: DataFrame, out: str, checkpoint: str | None, every: str | None = None):
     """Land the two-field topic as headerless, fully quoted CSV; refuses to start without a
     checkpoint."""
     require_checkpoint(checkpoint)
     rows = landing.decode_pairs(source)
     lines = rows.select(csv_line(*rows.columns).alias("value"))
-    return run_available(lines.writeStream.format("text").outputMode("append"), checkpoint, out)
+    return run_stream(lines.writeStream.format("text").outputMode("append"), checkpoint, out, every)
 
 
 def csv_line(*columns: str) -> F.Column:
@@ -214,7 +218,7 @@ def archive_topic_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive every message of every topic, undecoded, partitioned by topic and UTC day."""
     paths = RunPaths.fresh(spark, "archive_topic_to_parquet")
     msgs = _log(data_dir).stream(spark).withColumn("day", F.to_date("timestamp"))
-    run_available(msgs.writeStream.format("parquet").outputMode("append")
+    run_stream(msgs.writeStream.format("parquet").outputMode("append")
                   .partitionBy("topic", "day"), paths.checkpoint, paths.sink)
     return spark.read.parquet(paths.sink).select(*TOPIC_COLUMNS, "day")
 
@@ -223,8 +227,8 @@ def subscribe_topic_stream(spark: SparkSession, data_dir: str, topic: str = topi
                            starting: str = "earliest") -> DataFrame:
     """Stream every partition of a topic from the earliest or the latest position."""
     paths = RunPaths.fresh(spark, "subscribe_topic_stream")
-    stream = _log(data_dir).stream(spark, topic, starting=starting)
-    run_available(stream.select(*TOPIC_COLUMNS).writeStream.format("parquet")
+    stream = _log(data_dir).stream(spark, topic, starting=starting, checkpoint=paths.checkpoint)
+    run_stream(stream.select(*TOPIC_COLUMNS).writeStream.format("parquet")
                   .outputMode("append"), paths.checkpoint, paths.sink)
     return spark.read.schema(schemas.TOPIC_MESSAGE).parquet(paths.sink).select(*TOPIC_COLUMNS)
 
@@ -234,7 +238,7 @@ def read_single_partition(spark: SparkSession, data_dir: str, topic: str = topic
     """Stream one partition of a topic from its oldest retained offset."""
     paths = RunPaths.fresh(spark, "read_single_partition")
     stream = _log(data_dir).stream(spark, topic, partitions=[partition])
-    run_available(stream.select(*TOPIC_COLUMNS).writeStream.format("parquet")
+    run_stream(stream.select(*TOPIC_COLUMNS).writeStream.format("parquet")
                   .outputMode("append"), paths.checkpoint, paths.sink)
     return (spark.read.schema(schemas.TOPIC_MESSAGE).parquet(paths.sink)
             .select("partition", "offset", "key", "value", "timestamp"))
@@ -246,88 +250,86 @@ def target_partition(key, source_partition, partitions: int):
         F.pmod(source_partition, F.lit(partitions))).cast("int")
 
 
+def run_copy(source: DataFrame, target: TopicSource, topic: str, checkpoint: str, partitions: int = 4,
+             every: str | None = None):
+    """Publish every message of a stream to ``topic``, unchanged. In a directory, each message
+    also names its source's partition and offset."""
+    def copy(batch: DataFrame, batch_id: int) -> None:
+        renamed = batch.withColumnsRenamed({"partition": "source_partition", "offset": "source_offset"})
+        target.publish(renamed.select(
+            F.lit(topic).alias("topic"),
+            target_partition(F.col("key"), F.col("source_partition"), partitions).alias("partition"),
+            "key", "value", "timestamp", "timestamp_type", "source_partition", "source_offset"),
+            checkpoint, batch_id, ("source_partition", "source_offset"))
+
+    return run_stream(source.writeStream.foreachBatch(copy), checkpoint, every=every)
+
+
 def copy_topic(spark: SparkSession, data_dir: str, source: str = topics.SCORED,
                target: str = "scored_posts_copy", partitions: int = 4) -> DataFrame:
     """Publish every message of one topic to another, unchanged, exactly once."""
     paths = RunPaths.fresh(spark, "copy_topic")
-    stream = _log(data_dir).stream(spark, source)
-    copied = stream.select(
-        F.lit(target).alias("topic"),
-        target_partition(F.col("key"), F.col("partition"), partitions).alias("partition"),
-        # Offsets in the target come from the source position, so a replay rewrites the
-        # same ones; they increase with source order within a source partition.
-        (F.col("offset") * 1024 + F.col("partition")).alias("offset"),
-        "key", "value", "timestamp", "timestamp_type",
-        F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"))
-    run_available(copied.writeStream.format("parquet").outputMode("append"),
-                  paths.checkpoint, paths.sink)
-    return (spark.read.parquet(paths.sink)
-            .select("source_partition", "source_offset", "key", "value",
-                    F.col("partition").alias("target_partition")))
-
-
-def dedupe_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the first delivery (earliest time, then partition, then offset) of each tagged
-    payload; NULL payloads all pass. The per-payload minimum is checkpointed stream state,
-    and each batch's changed minima are merged when the table is read."""
-    paths = RunPaths.fresh(spark, "dedupe_redelivered_messages")
-    stream = _log(data_dir).stream(spark, topics.TAGGED)
-    firsts = (stream.where(F.col("value").isNotNull())
-              .groupBy("value")
-              .agg(F.min(F.struct("timestamp", "partition", "offset")).alias("first")))
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("value", "first.*"), paths.sink, batch_id)
-
-    run_available(firsts.writeStream.outputMode("update").foreachBatch(merge), paths.checkpoint)
-    nulls = RunPaths(paths.at("nulls"))
-    run_available(stream.where(F.col("value").isNull())
-                  .select("partition", "offset", "value", "timestamp")
-                  .writeStream.format("parquet").outputMode("append"),
-                  nulls.checkpoint, nulls.sink)
-    kept = (read_batches(spark, paths.sink).groupBy("value")
-            .agg(F.min(F.struct("timestamp", "partition", "offset")).alias("f"))
-            .select("f.partition", "f.offset", "value", "f.timestamp"))
-    return kept.unionByName(spark.read.parquet(nulls.sink)
-                            .select("partition", "offset", "value", "timestamp"))
+    run_copy(_log(data_dir).stream(spark, source), TopicSource(paths.sink), target, paths.checkpoint, partitions)
+    return folders.read_all(spark, paths.sink).select(
+        "source_partition", "source_offset", "key", "value", F.col("partition").alias("target_partition"))
 
 
 # ----------------------------------------------------------------------------- windows
+def run_counts(stream: DataFrame, group_cols: list, aggs: list, out: str, checkpoint: str,
+               every: str | None = None):
+    """Run a streaming aggregate whose state the checkpoint keeps; each batch writes the groups
+    that it changed to a folder of its own."""
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, out, batch_id)
+
+    return run_stream(stream.groupBy(*group_cols).agg(*aggs).writeStream.outputMode("update")
+                      .foreachBatch(upsert), checkpoint, every=every)
+
+
+def latest_counts(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
+    """The groups of ``run_counts`` as they are now: of each, what the latest batch wrote."""
+    found = read_batches(spark, out)
+    values = [c for c in found.columns if c not in (*keys, "batch_id")]
+    return (found.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("last"))
+            .select(*keys, "last.*"))
+
+
 def _windowed_counts(spark: SparkSession, stream: DataFrame, job: str, group_cols,
                      keys: list[str], aggs) -> DataFrame:
-    """Run a streaming aggregate in update mode; each batch's updated groups are written
-    to its batch folder and the latest value per group wins on read (counts only grow)."""
     paths = RunPaths.fresh(spark, job)
-    agg = stream.groupBy(*group_cols).agg(*aggs)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, paths.sink, batch_id)
-
-    run_available(agg.writeStream.outputMode("update").foreachBatch(upsert), paths.checkpoint)
-    out = read_batches(spark, paths.sink)
-    w = Window.partitionBy(*keys).orderBy(F.desc("batch_id"))
-    return out.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r", "batch_id")
+    run_counts(stream, group_cols, aggs, paths.sink, paths.checkpoint)
+    return latest_counts(spark, paths.sink, keys)
 
 
 def _landed_scored_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.landed_scored(_log(data_dir).stream(spark, topics.SCORED))
 
 
+def run_class_counts(messages: DataFrame, out: str, checkpoint: str, every: str | None = None):
+    """Count the scored messages that land per class and hour, late ones in their own hour."""
+    return run_counts(landing.landed_scored(messages), [F.window("timestamp", "1 hour").alias("w"), "sentiment"],
+                      [F.count("*").alias("messages")], out, checkpoint, every)
+
+
+def read_class_counts(spark: SparkSession, out: str) -> DataFrame:
+    return latest_counts(spark, out, ["w", "sentiment"]).select(
+        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "sentiment", "messages")
+
+
 def class_counts_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed scored messages per class in hourly event-time windows (late ones count)."""
-    out = _windowed_counts(spark, _landed_scored_stream(spark, data_dir), "class_counts_hourly",
-                           [F.window("timestamp", "1 hour").alias("w"), "sentiment"],
-                           ["w", "sentiment"], [F.count(F.lit(1)).alias("messages")])
-    return out.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "sentiment", "messages")
+    paths = RunPaths.fresh(spark, "class_counts_hourly")
+    run_class_counts(_log(data_dir).stream(spark, topics.SCORED), paths.sink, paths.checkpoint)
+    return read_class_counts(spark, paths.sink)
 
 
 def emotion_surge_alerts(spark: SparkSession, data_dir: str, factor: float = 3,
                          min_messages: int = 3) -> DataFrame:
     """Hours in which a class gets over ``factor`` times its hourly mean of the day before.
 
-    The stream keeps the count of each class and hour as checkpointed state; late messages count
-    in their own hour. The first 24 hours give no alerts, for want of a day to compare with.
+    ``run_class_counts`` keeps the count of each class and hour as checkpointed state, also while
+    it keeps running; alerts follow from the counts at any time, so late messages and restarts
+    don't change them. The first 24 hours give none, for want of a day to compare with.
     """
     return surges(class_counts_hourly(spark, data_dir), factor, min_messages)
 
@@ -365,13 +367,30 @@ def messages_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------- quarantine
+def run_quarantine(source: DataFrame, out: str, checkpoint: str, every: str | None = None):
+    """Land good messages as typed rows and keep rejects with payload and reason.
+
+    Both come from the same batch and are committed together by the sink's log, so a batch that
+    is tried again repeats neither.
+    """
+    routed = landing.quarantine_split(source)
+    rows = routed.select(*TOPIC_COLUMNS[:3], "timestamp", "reason", "record",
+                         F.when(F.col("route") == landing.QUARANTINE, F.col("value")).alias("payload"), "route")
+    return run_stream(rows.writeStream.format("parquet").outputMode("append").partitionBy("route"),
+                      checkpoint, out, every)
+
+
+def read_records(spark: SparkSession, out: str, topic: str) -> DataFrame:
+    """The typed rows of one topic that ``run_quarantine`` has landed."""
+    rows = spark.read.parquet(out).where((F.col("route") == landing.LANDED) & (F.col("topic") == topic))
+    return rows.select("partition", "offset", "timestamp",
+                       *(F.col("record")[landing.typed_name(n, k)].alias(n) for n, k in landing.TOPIC_RULES[topic][0]))
+
+
 def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Route every message, payload included, to the landing path (ok) or the quarantine."""
+    """Land every good message, quarantine the others, and name the reason of each."""
     paths = RunPaths.fresh(spark, "quarantine_bad_messages")
-    routed = landing.quarantine_split(_log(data_dir).stream(spark)).select(
-        *TOPIC_COLUMNS, "reason", "route")
-    run_available(routed.writeStream.format("parquet").outputMode("append").partitionBy("route"),
-                  paths.checkpoint, paths.sink)
+    run_quarantine(_log(data_dir).stream(spark), paths.sink, paths.checkpoint)
     return spark.read.parquet(paths.sink).select("topic", "partition", "offset", "reason")
 
 
@@ -424,8 +443,8 @@ def landed_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ----------------------------------------------------------------------------- end to end
-def publish_posts(spark: SparkSession, data_dir: str, topic_dir: str, partitions: int = 4):
-    """Publish each distinct export record to the raw topic directory.
+def publish_posts(spark: SparkSession, data_dir: str, target: TopicSource, partitions: int = 4):
+    """Publish each distinct export record to the raw topic.
 
     The message key carries the record's identity (file, record number and trimmed id), so
     every later stage keeps it; the value is {"sentiment": label, "tweet": body}.
@@ -439,12 +458,10 @@ def publish_posts(spark: SparkSession, data_dir: str, topic_dir: str, partitions
     value = F.to_json(F.struct(F.col("label").alias("sentiment"),
                                F.coalesce(F.col("body"), F.lit("")).alias("tweet")),
                       {"ignoreNullFields": "false"}).cast("binary")
-    (rows.select(F.lit(topics.RAW).alias("topic"),
-                 F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int").alias("partition"),
-                 F.monotonically_increasing_id().alias("offset"), key.alias("key"),
-                 value.alias("value"), F.current_timestamp().alias("timestamp"),
-                 F.lit(0).alias("timestamp_type"))
-     .write.mode("append").parquet(topic_dir))
+    target.publish(rows.select(
+        F.lit(topics.RAW).alias("topic"), F.pmod(F.xxhash64(key), F.lit(partitions)).cast("int").alias("partition"),
+        key.alias("key"), value.alias("value"), F.current_timestamp().alias("timestamp"),
+        F.lit(0).alias("timestamp_type"), "source_file", "line_no"), "posts", order=("source_file", "line_no"))
 
 
 def run_classify_tweets(source: DataFrame, model: LinearModel, out: str, checkpoint: str):
@@ -466,7 +483,7 @@ def run_classify_tweets(source: DataFrame, model: LinearModel, out: str, checkpo
         out_rows = rows.drop("tweet").join(scored.drop("tweet"), ["source_file", "line_no"])
         write_batch(out_rows, out, batch_id)
 
-    return run_available(source.writeStream.foreachBatch(land), checkpoint)
+    return run_stream(source.writeStream.foreachBatch(land), checkpoint)
 
 
 def classify_posts_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -474,31 +491,9 @@ def classify_posts_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     landed table, each stage a checkpointed stream, keeping record identity and label."""
     paths = RunPaths.fresh(spark, "classify_posts_end_to_end")
     model = LinearModel.from_tables(spark, data_dir)
-    publish_posts(spark, data_dir, paths.at("raw_topic"))
-    raw = TopicSource(paths.at("raw_topic")).stream(spark, topics.RAW)
-    run_relay(raw, paths.at("tagged_topic"), paths.at("relay_checkpoint"))
-    tagged = TopicSource(paths.at("tagged_topic")).stream(spark, topics.TAGGED)
-    run_classify_tweets(tagged, model, paths.sink, paths.checkpoint)
+    raw, tagged = TopicSource(paths.at("raw_topic")), TopicSource(paths.at("tagged_topic"))
+    publish_posts(spark, data_dir, raw)
+    run_relay(raw.stream(spark, topics.RAW), tagged, paths.at("relay_checkpoint"))
+    run_classify_tweets(tagged.stream(spark, topics.TAGGED), model, paths.sink, paths.checkpoint)
     return read_batches(spark, paths.sink).select(
         "source_file", "line_no", "post_id", "source_label", "message", "sentiment")
-
-
-def watermark_late_drops(spark: SparkSession, data_dir: str, delay_minutes: int = 60) -> DataFrame:
-    """Per hourly window of landed scored messages: how many a watermarked stream reading
-    each partition in offset order drops as too late.
-
-    A message is dropped when its window has already closed: the window end is at or before
-    the newest time seen earlier in its partition minus the allowed delay.
-    """
-    from textcurrent.operators import scan
-    from textcurrent.plans.scored import landed_scored
-    rows = landed_scored(spark, data_dir).select("partition", "offset", "timestamp")
-    seen = scan.running_max_before(rows, ["partition"], "offset", "timestamp", "seen")
-    w = F.window("timestamp", "1 hour")
-    watermark = F.col("seen") - F.expr(f"INTERVAL {delay_minutes} MINUTES")
-    flagged = seen.withColumn("w", w).withColumn(
-        "late", F.coalesce(F.col("w.end") <= watermark, F.lit(False)))
-    return (flagged.groupBy("w").agg(F.count(F.lit(1)).alias("messages"),
-                                     F.count(F.when(F.col("late"), 1)).alias("dropped"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "messages", "dropped"))

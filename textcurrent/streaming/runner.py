@@ -42,20 +42,19 @@ def require_checkpoint(checkpoint: str | None) -> str:
     return checkpoint
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None = None,
-                  once: bool = True) -> StreamingQuery:
-    """Start ``writer`` with a checkpoint, process everything available, and wait.
+def run_stream(writer: DataStreamWriter, checkpoint: str, path: str | None = None,
+               every: str | None = None) -> StreamingQuery:
+    """Start ``writer`` with a checkpoint; a restart resumes after the last committed batch.
 
-    With ``once`` the query stops when the input is drained (trigger availableNow); a
-    restart with the same checkpoint resumes after the last committed batch.
+    Without ``every``, process everything available, then stop and return. With an interval such
+    as "10 seconds", return the running query, which looks for new input that often until it is
+    stopped. How much one batch takes is limited by the source.
     """
     w = writer.option("checkpointLocation", require_checkpoint(checkpoint))
-    if once:
-        w = w.trigger(availableNow=True)
+    w = w.trigger(processingTime=every) if every else w.trigger(availableNow=True)
     q = w.start(path) if path else w.start()
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise RuntimeError(str(q.exception()))
+    if not every:
+        q.awaitTermination()
     return q
 
 
