@@ -29,8 +29,7 @@ def components(codes):
     return root
 
 
-def test_groups_match_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(fingerprints, "RUN", 25)  # many runs and cells
+def test_groups_match_all_pairs(spark):
     draw, words = random.Random(9), [f"w{i}" for i in range(400)]
     texts = [None, "", " \t\v\r\n", "One", "one two", "ONE\ttwo  three", "É one \x1c   two", "a " * 9000]
     for _ in range(30):

@@ -20,8 +20,9 @@ from textcurrent.sources.tables import read_table
 SHINGLE_WORDS = 3
 SEED = 42
 MOST_DIFFERENCES = 2
-RUN = 16_384                 # fingerprints in a run of the Gray order, about
-MOST_RUNS = 1_024            # beyond RUN * MOST_RUNS fingerprints, runs grow instead
+RUNS = 64                    # runs that the Gray order is cut into, at least
+RUN = 1 << 20                # fingerprints that a run may hold before there are more runs
+MOST_RUNS = 4_096            # beyond this many, runs grow instead
 BLOCK_SHINGLES = 1 << 17     # shingles whose bits are counted at once
 
 
@@ -68,7 +69,8 @@ def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def gray_rank(code: Column) -> Column:
-    """Position of a fingerprint in the Gray order, as a long that sorts like it."""
+    """Position of a fingerprint in the Gray order, as a long that sorts like it: the position's
+    Gray code is the fingerprint, and the flipped sign bit makes up for signed comparison."""
     for shift in (1, 2, 4, 8, 16, 32):
         code = code.bitwiseXOR(F.shiftrightunsigned(code, shift))
     return code.bitwiseXOR(F.lit(-2 ** 63))
@@ -83,20 +85,21 @@ def _in_runs(cuts: list[int]) -> Callable:
     return run
 
 
-def _cells(runs: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> list[tuple[int, int]]:
+def _cells(runs: np.ndarray, lowest: np.ndarray, highest: np.ndarray) -> np.ndarray:
     """Pairs of runs that may hold near fingerprints: those whose shared bits differ little."""
-    mask, cells = shared_bits(lowest, highest), []
+    mask, cells = shared_bits(lowest, highest), [np.zeros((0, 2), np.int32)]
     for i in range(len(runs)):
         apart = np.bitwise_count((lowest[i] ^ lowest[i:]) & mask[i] & mask[i:])
-        cells += [(int(runs[i]), int(runs[i + j])) for j in np.flatnonzero(apart <= MOST_DIFFERENCES)]
-    return cells
+        other = runs[i:][apart <= MOST_DIFFERENCES]
+        cells.append(np.column_stack([np.full(len(other), runs[i]), other]))
+    return np.concatenate(cells)
 
 
-def _dealt(cells: list[tuple[int, int]]) -> Callable:
+def _dealt(cells: np.ndarray) -> Callable:
     """Copy each fingerprint to all cells of its run."""
-    left, right = np.array(cells, np.int32).reshape(-1, 2).T
+    left, right = cells.T
     run_of = np.concatenate([left, right[left != right]])
-    cell = np.concatenate([np.arange(len(left)), np.flatnonzero(left != right)])
+    cell = np.concatenate([np.arange(len(left)), np.flatnonzero(left != right)]).astype(np.int32)
     order = np.argsort(run_of, kind="stable")
     run_of, cell = run_of[order], cell[order]
 
@@ -110,8 +113,8 @@ def _dealt(cells: list[tuple[int, int]]) -> Callable:
                 row = np.repeat(np.arange(len(copies)), copies)
                 place = low[part][row] + np.arange(len(row)) - (np.cumsum(copies) - copies)[row]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(cell[place].astype(np.int32)), *batch.slice(start, 1024).take(pa.array(row)).columns],
-                    ["cell", "code", "node", "rank", "run"])
+                    [pa.array(cell[place]), *batch.slice(start, 1024).take(pa.array(row)).columns],
+                    ["cell", "node", "rank", "run"])
     return run
 
 
@@ -119,7 +122,8 @@ def _cell_links(cell: pa.Table) -> pa.Table:
     """Links that join all near fingerprints of a cell: one run's, or those of one run to the
     other's. At most one link per fingerprint comes out, however dense the cell is."""
     cell = cell.sort_by([("run", "ascending"), ("rank", "ascending")])
-    code = cell.column("code").to_numpy().view(np.uint64)
+    rank = cell.column("rank").to_numpy().view(np.uint64) ^ np.uint64(1 << 63)
+    code = rank ^ rank >> np.uint64(1)
     run, item = cell.column("run").to_numpy(), np.arange(len(code))
     forest, second = Forest(len(code)), np.searchsorted(run, run[0], "right") % len(code)
     link_near(code[second:], code[:second or None], MOST_DIFFERENCES, forest, item[second:], item)
@@ -138,21 +142,20 @@ def similar_groups(docs: DataFrame) -> DataFrame:
 
     Distinct fingerprints are sorted by Gray rank and cut into runs of about equal size, the
     index's uppermost nodes. A pair of runs is searched by one task, unless the bits that each of
-    them shares already differ too much. The driver knows at most 1,024 runs by their limits and
+    them shares already differ too much. The driver knows at most 4,096 runs by their limits and
     shared bits.
     """
     stage = Stage(docs.sparkSession, "fingerprints")
     signed = stage.keep(docs.select("doc_id", "text").mapInArrow(_signed, "doc_id long, code long"))
     codes = stage.keep(signed.groupBy("code").agg(F.min("doc_id").alias("node"))
                        .withColumn("rank", gray_rank(F.col("code"))))
-    runs = min(codes.count() // RUN + 1, MOST_RUNS)
-    cuts = codes.agg(F.percentile_approx("rank", [i / runs for i in range(1, runs)] or [0.5],
-                                         100 * runs)).first()[0] or []
+    runs = min(max(codes.count() // RUN, RUNS), MOST_RUNS)
+    cuts = codes.agg(F.percentile_approx("rank", [i / runs for i in range(1, runs)], 100 * runs)).first()[0] or []
     placed = stage.keep(codes.mapInArrow(_in_runs(cuts), "code long, node long, rank long, run int"))
     upper = placed.groupBy("run").agg(F.bit_and("code").alias("lowest"), F.bit_or("code").alias("highest")).toPandas()
     cells = _cells(upper["run"].to_numpy(), upper["lowest"].to_numpy(np.int64).view(np.uint64),
                    upper["highest"].to_numpy(np.int64).view(np.uint64))
-    links = (placed.mapInArrow(_dealt(cells), "cell int, code long, node long, rank long, run int")
+    links = (placed.drop("code").mapInArrow(_dealt(cells), "cell int, node long, rank long, run int")
              .groupBy("cell").applyInArrow(_cell_links, "a long, b long"))
     roots = connected_components(links, stage)
     # Written before it is joined, so that a very common fingerprint's documents can be split.
