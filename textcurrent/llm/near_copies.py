@@ -108,8 +108,6 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     both = F.size(F.array_intersect("set_a", "set_b"))
     either = F.size("set_a") + F.size("set_b") - both
     return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(100 * F.least(F.size("set_a"), F.size("set_b"))
-                   >= SIMILARITY_PERCENT * F.greatest(F.size("set_a"), F.size("set_b")))
             .where(100 * both >= SIMILARITY_PERCENT * either).select("a", "b"))
 
 
@@ -143,14 +141,17 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
         k, F.slice("signature", k * ROWS + 1, F.lit(ROWS))))
     placed = (signed.where("signature is not null")
               .select(F.col("doc_id").alias("id"), "n_shingles", F.explode(bands).alias("bucket")))
-    hubs = stage.keep(placed.groupBy("bucket").agg(F.min("id").alias("a"), F.count("*").alias("n"))
-                      .where("n > 1").drop("n"))
-    shared = stage.keep(placed.join(hubs, "bucket").select("bucket", "id", "n_shingles", "a"))
+    hubs = stage.keep(placed.groupBy("bucket").agg(
+        F.min(F.struct("id", "n_shingles")).alias("hub"), F.count("*").alias("n"))
+                      .where("n > 1").select("bucket", F.col("hub.id").alias("a"), F.col("hub.n_shingles").alias("n_a")))
+    shared = stage.keep(placed.join(hubs, "bucket").select("bucket", "id", "n_shingles", "a", "n_a"))
     wanted = shared.select(F.col("id").alias("doc_id")).distinct()
     sets = stage.keep(texts.join(wanted, "doc_id").mapInArrow(_sets, SETS))
 
+    # Sets of sizes too different can't be near; leaving them out early saves moving them.
+    comparable = (100 * F.least("n_shingles", "n_a") >= SIMILARITY_PERCENT * F.greatest("n_shingles", "n_a"))
     near_hub = stage.keep(_confirmed(
-        shared.where("a != id").select("a", F.col("id").alias("b")).distinct(), sets))
+        shared.where(comparable & (F.col("a") != F.col("id"))).select("a", F.col("id").alias("b")).distinct(), sets))
     groups = connected_components(near_hub, stage)
     rest = stage.keep(shared.where("a != id").join(groups, "id", "left")
                       .select("bucket", "id", "n_shingles", F.coalesce("root", "id").alias("label")))
