@@ -70,11 +70,6 @@ class WordTable:
         self.add(set(words))
         return words
 
-    def count(self, text: str) -> int:
-        """How many ids the text has, with begin and end."""
-        size = sum(len(self.ids[word]) for word in self.words(text)) if text else 0
-        return (len(self.begin) + size + len(self.end)) // 4
-
     def code(self, text: str) -> tuple[bytes, str]:
         """Ids of the whole text between begin and end, and the text they decode to."""
         if not text:
@@ -84,6 +79,24 @@ class WordTable:
                 "".join(map(self.decoded.__getitem__, words))[1:])
 
 
+class WordSizes:
+    """Number of ids of each distinct marked word. New words of many texts are encoded in one
+    call, as each call of the library costs about as much as encoding hundreds of words."""
+
+    def __init__(self, model: bytes):
+        self.table, self.sizes = WordTable(model), {}
+
+    def count(self, texts: list[str]) -> list[int]:
+        """How many ids each text has, with begin and end."""
+        words = [WORD_START.split(text) if text else [] for text in texts]
+        if len(self.sizes) > TABLE_WORDS:
+            self.sizes = {}
+        new = list(set().union(*words).difference(self.sizes))
+        self.sizes.update(zip(new, map(len, self.table.processor.encode(new, num_threads=1))))
+        self.sizes[""] = len(self.table.ids[""]) // 4
+        return [2 + sum(map(self.sizes.__getitem__, own)) for own in words]
+
+
 def _coder(model: bytes, finish: Callable[[pa.Array, list], pa.RecordBatch]) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = WordTable(model)
@@ -127,9 +140,9 @@ def count_tokens(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     model = _model(model_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = WordTable(model)
+        table = WordSizes(model)
         for piece in pieces(batches, "text"):
-            sizes = [table.count(text or "") for text in piece.column("text").to_pylist()]
+            sizes = table.count(piece.column("text").to_pylist())
             yield pa.RecordBatch.from_arrays([*piece.columns, pa.array(sizes, pa.int64())],
                                              ["doc_id", "text", "n_tokens"])
 
