@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
-from textcurrent.llm import licence_texts, licences, main_text, packing, piece_codec
+from textcurrent.llm import licence_texts, licences, main_text, packing, piece_codec, repeated_spans
 
 
 def test_licences(spark):
@@ -138,6 +138,18 @@ def test_repeated_passages_are_cut_from_51_words_on(spark):
         assert passage not in left[i] and len(left[i]) <= len(texts[i]) - len(passage)
 
 
+def test_neighbouring_short_repeats_stay(spark):
+    """Two passages of 30 words from other documents don't add up to one of over 50."""
+    draw = random.Random(12)
+    prose = lambda n: " ".join("".join(draw.choices("abcdefgh", k=6)) for _ in range(n))
+    one, two, long = prose(30), prose(30), prose(51)
+    texts = [f"{one} {prose(9)}", f"{prose(9)} {two}", f"{prose(5)} {one} {two}", f"{one}  {long}", long.replace(" ", "\n")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in repeated_spans.cut_repeated_passages(docs, 50).collect()}
+    assert [rows[i].kept for i in range(5)] == [*texts[:3], one + "  ", ""]
+    assert [rows[i].n_spans for i in range(5)] == [0, 0, 0, 1, 1]
+
+
 def test_pipeline_stages(spark, scratch_dir):
     draw = random.Random(10)
     prose = lambda n: " ".join("".join(draw.choices("aeioustrnl", k=6)) for _ in range(n))

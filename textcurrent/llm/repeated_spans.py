@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from textcurrent.llm.arrow import pieces
 from textcurrent.llm.staging import Stage
-from textcurrent.llm.suffix_samples import RollingHash, samples
+from textcurrent.llm.suffix_samples import BYTES, WORDS, RollingHash, Unit, samples, word_bounds, word_hashes
 from textcurrent.sources.tables import read_table
 
 LENGTH = 400                 # bytes of a string that must not stand anywhere else
@@ -58,27 +58,44 @@ class SuffixLevels:
         return found
 
 
-def _samples(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batches, "text", 1 << 20):
-        texts = pc.fill_null(piece.column("text"), "").cast(pa.binary())
-        data = np.frombuffer(b"".join(texts.to_pylist()), np.uint8)
-        bounds = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)])
-        text, first, last, anchor, stretch = samples(data, bounds, length)
+def _end_to_end(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """All bytes of some texts, and the bounds between the texts."""
+    raw = texts.cast(pa.binary()).fill_null(b"")
+    return (np.frombuffer(b"".join(raw.to_pylist()), np.uint8),
+            np.concatenate([[0], np.cumsum(pc.binary_length(raw).to_numpy(), dtype=np.int64)]))
+
+
+def _as_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text as the hashes of its words."""
+    for piece in pieces(batches, "text"):
+        data, bounds = _end_to_end(piece.column("text"))
+        begins, ends = word_bounds(data, bounds)
+        places = np.searchsorted(begins, bounds) * WORDS.width
+        raw = word_hashes(data, begins, ends).astype("<u8").tobytes()
+        yield pa.RecordBatch.from_arrays(
+            [piece.column("doc_id"), pa.array([raw[a:b] for a, b in zip(places, places[1:])], pa.binary())],
+            ["doc_id", "text"])
+
+
+def _samples(batches: Iterator[pa.RecordBatch], length: int, unit: Unit) -> Iterator[pa.RecordBatch]:
+    for piece in pieces(batches, "text", unit.width << 20):
+        data, bounds = _end_to_end(piece.column("text"))
+        text, first, last, anchor, stretch = samples(unit.values(data), bounds // unit.width, length, unit.gram)
         yield pa.RecordBatch.from_arrays(
             [piece.column("doc_id").take(pa.array(text)), pa.array(first, pa.int32()),
              pa.array(last, pa.int32()), pa.array(anchor), pa.array(stretch)],
             ["doc_id", "first", "last", "anchor", "stretch"])
 
 
-def _settled(group: pa.Table, length: int) -> pa.Table:
+def _settled(group: pa.Table, length: int, unit: Unit) -> pa.Table:
     """Compare all strings of a group's stretches.
 
     Gives the runs of strings that the open stretches share with others. Where the anchor's
     stretches are dealt over several groups, gives every string with its hash instead.
     """
-    size = pc.binary_length(group.column("bytes")).to_numpy().astype(np.int64)
+    size = pc.binary_length(group.column("bytes")).to_numpy().astype(np.int64) // unit.width
     data = np.frombuffer(b"".join(group.column("bytes").to_pylist()), np.uint8)
-    hashes = RollingHash(data).all_of(length)
+    hashes = RollingHash(unit.values(data)).all_of(length)
     begin = np.cumsum(size) - size
     row = np.repeat(np.arange(len(size)), size)[:len(hashes)]
     place = np.arange(len(hashes)) - begin[row]
@@ -103,31 +120,21 @@ def _settled(group: pa.Table, length: int) -> pa.Table:
         "hash": pa.array(hashes[one].view(np.int64), mask=np.arange(len(one)) < len(head))})
 
 
-def _short(raw: np.ndarray, begins: np.ndarray, ends: np.ndarray, words: int) -> np.ndarray:
-    """Which runs have neither LENGTH bytes nor more than ``words`` whole words."""
-    letter = np.concatenate([[False], raw > 32, [False]])
-    starts = np.concatenate([[0], np.cumsum(letter[1:-1] & ~letter[:-2])])
-    whole = starts[ends] - starts[begins] - (letter[ends] & letter[ends + 1])
-    return (ends - begins < LENGTH) & (whole <= words)
-
-
-def _cut(batches: Iterator[pa.RecordBatch], length: int, words: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], length: int, unit: Unit) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches, "text"):
         rows = []
         for text, spans in zip(piece.column("text").to_pylist(), piece.column("spans")):
             raw = np.frombuffer((text or "").encode(), np.uint8)
             edge = np.zeros(len(raw) + 1, np.int64)
             if spans.is_valid:
-                first, last = (f.to_numpy() for f in spans.values.flatten())
+                first, last = (f.to_numpy().astype(np.int64) for f in spans.values.flatten())
+                end = last + length
+                if unit == WORDS:  # up to the end of the last word, and back to the first one's begin
+                    begins, ends = (np.append(b, len(raw)) for b in word_bounds(raw, np.array([0, len(raw)])))
+                    first, end = (b[np.minimum(at, len(b) - 1)] for b, at in ((begins, first), (ends, end - 1)))
                 np.add.at(edge, np.minimum(first, len(raw)), 1)
-                np.add.at(edge, np.minimum(last.astype(np.int64) + length, len(raw)), -1)
+                np.add.at(edge, np.minimum(end, len(raw)), -1)
             gone = np.cumsum(edge)[:-1] > 0
-            if words and gone.any():
-                change = np.flatnonzero(np.diff(np.concatenate([[False], gone, [False]]).astype(np.int8)))
-                begins, ends = change[::2], change[1::2]
-                short = _short(raw, begins, ends, words)
-                for begin, end in zip(begins[short], ends[short]):
-                    gone[begin:end] = False
             kept = raw[~gone].tobytes()
             runs = int(gone[:1].sum() + (gone[1:] & ~gone[:-1]).sum())
             rows.append((len(raw), int(gone.sum()), runs, sha256(kept).hexdigest(),
@@ -139,9 +146,9 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int, words: int) -> Iterator
             ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"])
 
 
-def repeated_strings(texts: DataFrame, stage: Stage, length: int = LENGTH) -> DataFrame:
-    """Where strings of ``length`` bytes start that also start elsewhere: ``(doc_id, first, last)``."""
-    runs = stage.keep(texts.mapInArrow(lambda batches: _samples(batches, length), SAMPLES))
+def repeated_strings(texts: DataFrame, stage: Stage, length: int = LENGTH, unit: Unit = BYTES) -> DataFrame:
+    """Where strings of ``length`` units start that also start elsewhere: ``(doc_id, first, last)``."""
+    runs = stage.keep(texts.mapInArrow(lambda batches: _samples(batches, length, unit), SAMPLES))
     levels, cuts = SuffixLevels(stage), runs.approxQuantile(
         "doc_id", [i / BATCHES for i in range(1, BATCHES)], 0.01)
     batch = sum((F.coalesce((F.col("doc_id") > c).cast("int"), F.lit(0)) for c in cuts), F.lit(0))
@@ -169,20 +176,27 @@ def repeated_strings(texts: DataFrame, stage: Stage, length: int = LENGTH) -> Da
                groups).alias("group"))
     stretches = texts.join(places, "doc_id").select(
         "group", "dealt", "open", "doc_id", "first",
-        F.substring(F.col("text").cast("binary"), F.col("first") + 1,
-                    F.col("last") - F.col("first") + length).alias("bytes"))
+        F.substring(F.col("text").cast("binary"), F.col("first") * unit.width + 1,
+                    (F.col("last") - F.col("first") + length) * unit.width).alias("bytes"))
     settled = stage.keep(stretches.groupBy("group").applyInArrow(
-        lambda group: _settled(group, length), "doc_id long, first int, last int, open boolean, hash long"))
+        lambda group: _settled(group, length, unit), "doc_id long, first int, last int, open boolean, hash long"))
     again = settled.where("hash is not null").groupBy("hash").agg(F.count("*").alias("n")).where("n > 1")
     return (same.union(settled.where("hash is null").select("doc_id", "first", "last"))
             .union(settled.where("open").join(again, "hash").select("doc_id", "first", "last")))
 
 
-def cut_repeated_spans(docs: DataFrame, length: int = LENGTH, words: int = 0) -> DataFrame:
-    """Remove every byte covered by a string of ``length`` bytes that also starts anywhere else.
+def _cut_all(docs: DataFrame, length: int, unit: Unit) -> DataFrame:
+    texts = docs.select("doc_id", "text")
+    stage = Stage(docs.sparkSession, "repeated-spans")
+    searched = texts.mapInArrow(_as_words, "doc_id long, text binary") if unit == WORDS else texts
+    spans = (repeated_strings(searched, stage, length, unit).groupBy("doc_id")
+             .agg(F.collect_list(F.struct("first", "last")).alias("spans")))
+    return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
+        lambda batches: _cut(batches, length, unit), CUT)
+
 
-    With ``words``, a run of such bytes stays if it has at most so many words and is shorter
-    than LENGTH bytes; the latter removes long passages in scripts without spaces.
+def cut_repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
+    """Remove every byte covered by a string of ``length`` bytes that also starts anywhere else.
 
     Takes ``doc_id`` and ``text`` and returns, for each row, ``doc_id``, ``n_bytes``,
     ``n_removed``, ``n_spans`` (maximal removed runs), ``kept_sha256`` of the remaining bytes and
@@ -190,18 +204,23 @@ def cut_repeated_spans(docs: DataFrame, length: int = LENGTH, words: int = 0) ->
     one is empty; strings never cross documents, may overlap, and are judged on the input.
     Repeated rows repeat all their long strings. A row without doc_id is never cut.
 
-    At 400 bytes, each text gives a sample for about every 130 bytes; shorter strings need more. Only samples whose anchor occurs again
-    are looked at further, and only stretches that differ from all others at the anchor are
-    compared string by string, in groups of bounded size.
+    At 400 bytes, each text gives a sample for about every 130 bytes; shorter strings need more.
+    Only samples whose anchor occurs again are looked at further, and only stretches that differ
+    from all others at the anchor are compared string by string, in groups of bounded size.
     """
-    texts = docs.select("doc_id", "text")
-    stage = Stage(docs.sparkSession, "repeated-spans")
-    spans = (repeated_strings(texts, stage, length).groupBy("doc_id")
-             .agg(F.collect_list(F.struct("first", "last")).alias("spans")))
-    return texts.join(spans, "doc_id", "left").select("doc_id", "text", "spans").mapInArrow(
-        lambda batches: _cut(batches, length, words), CUT)
+    return _cut_all(docs, length, BYTES)
+
+
+def cut_repeated_passages(docs: DataFrame, words: int) -> DataFrame:
+    """Remove every passage of more than ``words`` words that also stands anywhere else.
+
+    Like ``cut_repeated_spans``, but compares whole words, whatever white space is between them,
+    and removes from the first word's begin to the last one's end. Shorter repeated passages
+    stay, also where several stand next to each other.
+    """
+    return _cut_all(docs, words + 1, WORDS)
 
 
 def document_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """What every document keeps once strings that documents repeat are removed."""
-    return cut_repeated_spans(read_table(spark, data_dir, "documents")).drop("kept")
+    return cut_repeated_spans(read_table(spark, data_dir, "documents"))
