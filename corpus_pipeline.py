@@ -39,8 +39,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, without passages of over 50 words that they repeat; ``n_chars`` follows the text."""
-    # One word more has at least a letter a word and the spaces between.
-    found = repeated_spans.cut_repeated_spans(docs, 2 * PASSAGE_WORDS + 1, PASSAGE_WORDS)
+    found = repeated_spans.cut_repeated_passages(docs, PASSAGE_WORDS)
     cut = found.select("doc_id", F.col("kept").alias("text"))
     changed = docs.drop("text", "n_chars").join(cut, "doc_id")
     return changed.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
