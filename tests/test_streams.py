@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from textcurrent import schemas
 from textcurrent.operators.transformer import TransformerModel, with_class
-from textcurrent.plans import landing, topics
+from textcurrent.plans import batches, landing, topics
 from textcurrent.sources.topics import TopicSource
 from textcurrent.streaming import jobs, stateful
 from textcurrent.streaming.exports import ExportService
+from textcurrent.streaming.progress import read_log
 
 START = datetime(2025, 10, 20)
 
@@ -165,6 +166,22 @@ def test_one_stream_lands_and_quarantines(spark, scratch_dir):
         ("nope", "not_object"), (people[1][2], "wrong_type")]
 
 
+def test_a_running_stream_reports_its_progress(spark, scratch_dir):
+    topic, checkpoint, log = (TopicSource(f"{scratch_dir}/topic_log.parquet"), f"{scratch_dir}/checkpoint",
+                              f"{scratch_dir}/log")
+    for i in (0, 1):
+        topic.publish(messages(spark, [(0, 10 * i + o, "x", 0) for o in (0, 2)] + [(1, i, "y", 0)]), "one", i)
+        jobs.run_relay(topic.stream(spark), TopicSource(f"{scratch_dir}/out"), checkpoint, log=log)
+    read_log(spark, log, checkpoint, "relay_raw").write.parquet(f"{scratch_dir}/batch_log.parquet")
+    found = sorted(map(tuple, batches.batch_progress_report(spark, scratch_dir).collect()))
+    assert found == [("relay_raw", 0, 0, 2, 0, 2), ("relay_raw", 0, 1, 1, 0, 0),
+                     ("relay_raw", 1, 0, 2, 10, 12), ("relay_raw", 1, 1, 1, 1, 1)]
+    os.remove(f"{checkpoint}/commits/1")  # as if the stream had failed before its last commit
+    last = read_log(spark, log, checkpoint, "relay_raw").where("NOT committed").collect()
+    assert [(r.batch_id, r.start_offset, r.end_offset) for r in sorted(last, key=lambda r: r.partition)] == [
+        (1, 10, 13), (1, 1, 2)]
+
+
 # ----------------------------------------------------------------------------- the whole service
 def export(folder, name, *lines):
     """Write a file elsewhere and rename it, as a delivery does."""

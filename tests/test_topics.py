@@ -29,7 +29,8 @@ def test_kafka_fails_on_lost_data_unless_told_otherwise():
 
 
 def test_csv_line_tells_null_from_empty(spark, scratch_dir):
-    rows = [(0, 1, "", None), (0, 2, None, ""), (0, 3, 'a "b", c\nd ', " ")]
+    rows = [(0, 1, "", None), (0, 2, None, ""), (0, 3, 'a "b", c\nd ', " "),
+            (0, 4, "a\r\nb\rc\n", "\x00"), (0, 5, "\x00x\\", "\r")]
     given = spark.createDataFrame(rows, jobs.PAIR_CSV_SCHEMA)
     given.select(jobs.csv_line(*given.columns)).write.text(f"{scratch_dir}/pairs")
     assert sorted(map(tuple, jobs.read_pairs_csv(spark, f"{scratch_dir}/pairs").collect()),

@@ -7,9 +7,8 @@ smallest class id with the highest score. The model lives in two tables: per-tok
 Two physical strategies give identical scores:
 
 * ``join`` (the general one): tokens are exploded, hash-joined to one dense weight vector
-  per token, and summed back per row key. The join broadcasts the vectors only when the
-  counted vocabulary is within ``BROADCAST_TOKENS``; a larger one is shuffle-joined (AQE
-  splits hot tokens). Because a row's tokens sit together in one task, the partial
+  per token, and summed back per row key. The join broadcasts the vectors only when they take
+  at most ``BROADCAST_BYTES``; larger ones are shuffle-joined (AQE splits hot tokens). Because a row's tokens sit together in one task, the partial
   aggregation collapses them to one row per key before the shuffle, so only keys and
   class sums cross the network.
 * ``inline`` (tiny models only): the vectors become a map literal that each row folds its
@@ -29,8 +28,9 @@ from textcurrent.sources.tables import read_table
 # Largest vocabulary folded into a map literal (looked up by scanning).
 INLINE_TOKENS = 256
 DEFAULT_INLINE_LIMIT = INLINE_TOKENS
-# Largest vocabulary whose dense vectors are broadcast to every task for the join.
-BROADCAST_TOKENS = 200_000
+# Most that the dense vectors may take to be broadcast to every task for the join, and what a
+# token takes beside its weights, about.
+BROADCAST_BYTES, TOKEN_BYTES = 64 << 20, 100
 # Largest class catalogue accepted (it becomes array literals in every plan).
 MAX_CLASSES = 4_096
 
@@ -169,7 +169,7 @@ class LinearModel:
         vecs = self.weights
         if vecs is None:
             raise ValueError("model has no weights frame")
-        if self.vocabulary_size <= BROADCAST_TOKENS:
+        if self.vocabulary_size * (TOKEN_BYTES + 8 * k) <= BROADCAST_BYTES:
             vecs = F.broadcast(vecs)
         weights = exploded.join(vecs, "token", "left").select(
             *keys, "_n", *[F.col("vec")[i].alias(f"_w{i}") for i in range(k)])

@@ -20,8 +20,6 @@ from textcurrent.sources.tables import read_table
 START_ID, PAD_ID, END_ID, UNKNOWN_ID = 0, 1, 2, 3
 FIRST_WORD_ID = 4
 MODEL_LENGTH = 512
-# Largest vocabulary turned into a map literal for id lookup.
-VOCAB_INLINE_LIMIT = 200_000
 
 
 def posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,14 +70,36 @@ def low_confidence_posts(spark: SparkSession, data_dir: str, margin: int = 1) ->
             .where(F.col("gap") <= margin))
 
 
-def _vocabulary_ids(spark: SparkSession, data_dir: str) -> dict[str, int]:
-    """Distinct model tokens in code-point order, numbered from FIRST_WORD_ID."""
-    vocab = read_table(spark, data_dir, "class_weights").select("token").distinct()
-    n = vocab.count()
-    if n > VOCAB_INLINE_LIMIT:
-        raise ValueError(f"vocabulary of {n} tokens is larger than {VOCAB_INLINE_LIMIT}")
-    tokens = sorted(r["token"] for r in vocab.collect() if r["token"] is not None)
-    return {t: FIRST_WORD_ID + i for i, t in enumerate(tokens)}
+def vocabulary_ids(tokens: DataFrame) -> DataFrame:
+    """Distinct ``token`` values in code-point order, numbered from FIRST_WORD_ID as ``id``.
+
+    Tokens are ranked within those of the same first letters, and a sum over these groups gives
+    each its start, so no task sorts the whole vocabulary.
+    """
+    words = tokens.where("token IS NOT NULL").select("token").distinct().withColumn("head", F.substring("token", 1, 3))
+    before = Window.orderBy("head").rowsBetween(Window.unboundedPreceding, -1)
+    heads = words.groupBy("head").agg(F.count("*").alias("n")).select(
+        "head", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("start"))
+    rank = F.row_number().over(Window.partitionBy("head").orderBy("token"))
+    return (words.withColumn("rank", rank).join(heads, "head")
+            .select("token", (F.col("start") + F.col("rank") + FIRST_WORD_ID - 1).cast("int").alias("id")))
+
+
+def padded_ids(tokenized: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Replace ``tokens`` of each distinct record by ``ids`` and ``mask`` of MODEL_LENGTH entries.
+
+    Tokens keep their positions through the join with the vocabulary ``(token, id)``.
+    """
+    word = F.struct("at", F.coalesce("id", F.lit(UNKNOWN_ID)).alias("id"))
+    found = (tokenized.select(*POST_KEY, F.posexplode_outer("tokens").alias("at", "token"))
+             .join(vocabulary, "token", "left").groupBy(*POST_KEY)
+             .agg(F.array_sort(F.collect_list(F.when(F.col("at").isNotNull(), word))).alias("words")))
+    n = F.size("words")
+    pad = MODEL_LENGTH - 2 - n
+    return found.select(
+        *POST_KEY, F.concat(F.array(F.lit(START_ID)), F.col("words.id"), F.array(F.lit(END_ID)),
+                            F.array_repeat(F.lit(PAD_ID), pad)).alias("ids"),
+        F.concat(F.array_repeat(F.lit(1), n + 2), F.array_repeat(F.lit(0), pad)).alias("mask"))
 
 
 def pad_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,18 +108,8 @@ def pad_token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     Layout: start, one id per token (unknown words get UNKNOWN_ID), end, then padding up to
     MODEL_LENGTH. The result depends only on the row, never on how rows are batched.
     """
-    ids = _vocabulary_ids(spark, data_dir)
-    keys = list(ids)
-    lookup = F.map_from_arrays(F.lit(keys), F.lit([ids[k] for k in keys]))
-    toks = text.word_tokens("body")
-    body_ids = F.transform(toks, lambda t: F.coalesce(F.try_element_at(lookup, t),
-                                                      F.lit(UNKNOWN_ID)))
-    n = F.size(toks)
-    pad = MODEL_LENGTH - 2 - n
-    id_arr = F.concat(F.array(F.lit(START_ID)), body_ids, F.array(F.lit(END_ID)),
-                      F.array_repeat(F.lit(PAD_ID), pad))
-    mask = F.concat(F.array_repeat(F.lit(1), n + 2), F.array_repeat(F.lit(0), pad))
-    return distinct_posts(posts(spark, data_dir), id_arr.alias("ids"), mask.alias("mask"))
+    tokenized = distinct_posts(posts(spark, data_dir), text.word_tokens("body").alias("tokens"))
+    return padded_ids(tokenized, vocabulary_ids(read_table(spark, data_dir, "class_weights")))
 
 
 def parse_post_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,10 +121,9 @@ def parse_post_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 def first_feed_records(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The ``n`` first records of each export file in record order (fewer if it is short).
 
-    A per-file top-n: each task keeps at most ``n`` rows per file before the shuffle, so a
-    very large file never gathers in one place.
+    Copies of a record share a rank and are dropped last, so Spark can limit each file to its
+    first ranks in every task before rows are moved.
     """
-    rows = distinct_posts(posts(spark, data_dir), "label", "body")
-    w = Window.partitionBy("source_file").orderBy("line_no")
-    return (rows.withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") <= n).drop("_rank"))
+    rank = F.dense_rank().over(Window.partitionBy("source_file").orderBy("line_no"))
+    first = posts(spark, data_dir).select(*POST_KEY, "label", "body").withColumn("rank", rank)
+    return first.where(F.col("rank") <= n).drop("rank").dropDuplicates(POST_KEY)

@@ -22,6 +22,7 @@ from textcurrent.plans import landing, topics
 from textcurrent.sinks.batches import write_batch
 from textcurrent.sources import folders
 from textcurrent.sources.topics import TopicSource
+from textcurrent.streaming.progress import logged
 from textcurrent.streaming.runner import RunPaths, read_batches, require_checkpoint, run_stream
 
 TOPIC_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp", "timestamp_type"]
@@ -50,13 +51,15 @@ def tag_payload(value) -> F.Column:
 
 
 def run_relay(source: DataFrame, target: TopicSource, checkpoint: str, topic: str = topics.TAGGED,
-              every: str | None = None):
-    """Relay a raw stream to the tagged topic at ``target``: one message per message."""
+              every: str | None = None, log: str | None = None):
+    """Relay a raw stream to the tagged topic at ``target``: one message per message. With
+    ``log``, note there what each batch reads (see ``progress``)."""
     def relay(batch: DataFrame, batch_id: int) -> None:
         target.publish(_as_messages(batch.withColumn("value", tag_payload(F.col("value"))), topic),
                        checkpoint, batch_id)
 
-    return run_stream(source.writeStream.foreachBatch(relay), checkpoint, every=every)
+    step = logged(relay, log) if log else relay
+    return run_stream(source.writeStream.foreachBatch(step), checkpoint, every=every)
 
 
 def relay_tagged_topic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,9 +175,10 @@ def console_preview_people(spark: SparkSession, data_dir: str, rows: int = 20) -
 
 
 # CSV options that keep every space and tell an empty string ("") from a NULL (nothing). The
-# reader takes unquoted nothing for its null value, which therefore must not be empty itself.
+# reader takes unquoted nothing for its null value, which therefore must be a text that no value
+# has; here, code points that are no characters. A given line separator keeps others as they are.
 CSV_READ_OPTIONS = {"header": "false", "quote": '"', "escape": '"', "emptyValue": "",
-                    "nullValue": "\x00",
+                    "nullValue": "\uffff\ufffe\uffff", "lineSep": "\n",
                     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
                     "mode": "PERMISSIVE", "multiLine": "true"}
 PAIR_CSV_SCHEMA = "partition INT, offset BIGINT, field1 STRING, field2 STRING"
@@ -396,24 +400,27 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ----------------------------------------------------------------------------- maintenance
 def audit_landed_output(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the scored topic, then count the landed table's files, rows and NULLs.
-
-    Reading the sink's root goes through its commit log, so files of aborted or
-    uncommitted batches are never counted.
-    """
-    paths = land_scored_run(spark, data_dir)
-    return audit_table(read_landed(spark, paths.sink),
+    """Land the scored topic, then count the landed table's files, rows and NULLs."""
+    return audit_table(spark, land_scored_run(spark, data_dir).sink, F.col("table") == landing.LANDED,
                        ["partition", "offset", "message", "sentiment"])
 
 
-def audit_table(df: DataFrame, columns: list[str]) -> DataFrame:
-    """One row per column: rows, NULLs in that column, and the number of data files."""
-    stats = df.select(*columns, F.col("_metadata.file_path").alias("_file")).agg(
-        F.count(F.lit(1)).alias("row_count"), F.count_distinct("_file").alias("file_count"),
-        *[F.count(F.when(F.col(c).isNull(), 1)).alias(f"_null_{c}") for c in columns])
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"),
-                               F.col(f"_null_{c}").alias("null_count")) for c in columns])
-    return stats.select(F.inline(pairs), "row_count", "file_count").select(
+def audit_table(spark: SparkSession, path: str, part: F.Column, columns: list[str]) -> DataFrame:
+    """One row per column of the folders that ``part`` selects: rows, NULLs in that column, and
+    the number of data files.
+
+    Tasks take the counts from the files' footers and read no data. Reading a sink's root goes
+    through its commit log, so files of aborted or uncommitted batches are never counted.
+    """
+    session = spark.newSession()  # only Spark's newer Parquet reader can answer from footers
+    session.conf.set("spark.sql.sources.useV1SourceList", "")
+    session.conf.set("spark.sql.parquet.aggregatePushdown", "true")
+    table = session.read.parquet(path).where(part)
+    stats = table.agg(F.count("*").alias("row_count"), *(F.count(c).alias(f"_{c}") for c in columns))
+    pairs = F.array(*(F.struct(F.lit(c).alias("column_name"), (F.col("row_count") - F.col(f"_{c}")).alias("null_count"))
+                      for c in columns))
+    files = len(spark.read.parquet(path).where(part).inputFiles())
+    return stats.select(F.inline(pairs), "row_count", F.lit(files).cast("long").alias("file_count")).select(
         "column_name", "row_count", "null_count", "file_count")
 
 
