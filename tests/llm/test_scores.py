@@ -86,3 +86,10 @@ def test_top_products_match_brute_force(spark):
     few = given.where("vec_id < 3")
     assert nearest.top_products(few, few).count() == 6
     assert nearest.top_products(given.where("vec_id = 900"), given).collect() == []
+
+
+def test_top_products_of_large_components(spark):
+    given = spark.createDataFrame([(1, [3e6, 0.0]), (2, [1.0, 2.0]), (3, [-1.0, 0.0])],
+                                  "vec_id long, embedding array<double>")
+    found = nearest.top_products(given, given.where("vec_id = 1"), 1).collect()
+    assert [tuple(r) for r in found] == [(1, 1, 2, 3_000_000 * 1024 * 1024)]

@@ -126,6 +126,25 @@ def test_main_texts_of_pages_that_differ_in_structure(spark):
                      | {i: "Copied\n\nEverywhere" for i in range(30, 60)})
 
 
+def test_only_constant_texts_of_a_place_are_template(spark):
+    """Invented pages: most have no summary, and all share a heading of another level."""
+    pages = [(i, f"<article><h1>Title {i}</h1><h2>In short</h2><p class=summary>"
+                 f"{'No summary' if i < 7 else f'Summary {i}'}</p><div><p>Text {i}</p></div>"
+                 f"<figure><figcaption>Figure {i}</figcaption></figure></article>") for i in range(10)]
+    docs = spark.createDataFrame([(i, "https://four.example/", html) for i, html in pages],
+                                 "page_id long, url string, html string")
+    assert {r.page_id: r.text.split("\n\n") for r in main_text.main_texts(docs).collect()} == {
+        i: [f"Title {i}", *([f"Summary {i}"] if i > 6 else []), f"Text {i}", f"Figure {i}"] for i in range(10)}
+
+
+def test_rights_line_is_no_part_of_a_licence(spark):
+    text = dict(licence_texts.LICENCES)["BSD-3-Clause"]
+    docs = spark.createDataFrame([(1, f"Copyright (c) 2020, Nobody\nAll rights reserved.\n\n{text}")],
+                                 "doc_id long, text string")
+    known = spark.createDataFrame([("BSD-3-Clause", text)], "licence string, text string")
+    assert licences.scan_licences(docs, known).first().licence == "BSD-3-Clause"
+
+
 def test_repeated_passages_are_cut_from_51_words_on(spark):
     draw = random.Random(3)
     prose = lambda n, k: " ".join("".join(draw.choices("abcdefghijklmnop", k=k)) for _ in range(n))

@@ -14,7 +14,8 @@ EQUIVALENT = [
     ("copyright owner", "copyright holder"), ("acknowledgement", "acknowledgment"),
     ("favour", "favor"), ("fulfil ", "fulfill "), ("http www", "https www"),
 ]
-COPYRIGHT_LINE = r"(?m)^[^\p{L}\n]*(copyright\b[^\n]*([12]\d{3}|©|\(c\))|©|\(c\))[^\n]*$"
+COPYRIGHT_LINE = (r"(?m)^[^\p{L}\n]*(?:(?:copyright\b[^\n]*(?:[12]\d{3}|©|\(c\))|©|\(c\))[^\n]*"
+                  r"|all rights reserved[^\p{L}\n]*)$")
 
 
 def canonical_lines(text: Column) -> Column:

@@ -16,10 +16,10 @@ from textcurrent.llm.page_blocks import blocks
 from textcurrent.llm.staging import Stage
 from textcurrent.sources.tables import read_table
 
-CONSTANT_SHARE = 0.6         # a node with one text on more of a host's pages is template
+CONSTANT_SHARE = 0.6         # a text that a node has on more of a host's pages is template
 CONSTANT_PAGES = 4           # on this many pages at least
 # Parts of a page that are not its article, by element and by the words that name them.
-ASIDE_TAGS = frozenset("head nav header footer aside form button menu dialog fieldset figure".split())
+ASIDE_TAGS = frozenset("head nav header footer aside form button menu dialog".split())
 ASIDE_NAMES = re.compile(
     r"(?:^|[._-])(ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookie\w*|consent|notice|alert|popup|modal|"
     r"sidebar|comments?|disqus|respond|related|share|social|breadcrumbs?|menu|nav\w*|footer|header|"
@@ -27,7 +27,7 @@ ASIDE_NAMES = re.compile(
     r"(?=$|[._-])")
 ARTICLE = re.compile(r"(?:^|/)(?:article|main)\b")
 
-NUMBER = re.compile(r"\d+")
+NAMES, NUMBER = re.compile(r"\.[^/]*"), re.compile(r"\d+")
 
 PARSED = "page_id long, url string, host string, slots array<long>, texts array<string>"
 
@@ -73,7 +73,7 @@ def article_blocks(found: list[tuple[str, str]]) -> list[tuple[str, str]]:
 @lru_cache(maxsize=1 << 16)
 def slot(path: str) -> int:
     """A node's place in the pages of its host; numbers in names, as in post-123, don't count."""
-    return xxh3_64_intdigest(NUMBER.sub("", path)) - (1 << 63)
+    return xxh3_64_intdigest(NAMES.sub(lambda names: NUMBER.sub("", names[0]), path)) - (1 << 63)
 
 
 def _parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,8 +94,8 @@ def main_texts(pages: DataFrame) -> DataFrame:
     text. Pages with a null or odd URL share one nameless host. Repeated rows give a row each.
 
     Where the article stands is judged page by page. Nodes at the same place in a host's pages
-    are then judged together: a place where most of them have one text is template. Copies of
-    an article count once. Only sums by host and place are shuffled, so no task has all pages
+    are then judged together: a text that most of them have there is template, and other texts at
+    that place stay. Copies of an article count once. Only sums by host and place are shuffled, so no task has all pages
     of a host.
     """
     stage = Stage(pages.sparkSession, "main-texts")
@@ -107,11 +107,12 @@ def main_texts(pages: DataFrame) -> DataFrame:
         parsed.select("host", F.xxhash64("slots", "texts").alias("article"), marks.alias("marks"))
         .dropDuplicates(["host", "article"]).select("host", F.explode("marks").alias("at"))
         .groupBy("host", "at").agg(F.count("*").alias("n"))
-        .groupBy("host", "at.slots").agg(F.sum("n").alias("seen"), F.max("n").alias("same"))
+        .groupBy("host", "at.slots").agg(F.sum("n").alias("seen"), F.max("n").alias("same"),
+                                         F.max_by("at", "n").alias("at"))
         .where((F.col("seen") >= CONSTANT_PAGES) & (F.col("same") > CONSTANT_SHARE * F.col("seen")))
-        .groupBy("host").agg(F.collect_list("slots").alias("template")))
-    chosen = F.filter(F.arrays_zip("slots", "texts"),
-                      lambda b: ~F.coalesce(F.array_contains("template", b.slots), F.lit(False)))
+        .groupBy("host").agg(F.collect_list("at").alias("template")))
+    known = lambda b: F.exists("template", lambda t: (t.slots == b.slots) & (t.text == F.xxhash64(b.texts)))
+    chosen = F.filter(F.arrays_zip("slots", "texts"), lambda b: ~F.coalesce(known(b), F.lit(False)))
     text = F.array_join(F.transform(chosen, lambda b: b.texts), "\n\n")
     return (parsed.join(template, "host", "left").select("page_id", "url", text.alias("text"))
             .withColumn("n_chars", F.length("text").cast("long")))

@@ -23,7 +23,7 @@ PIVOT_SAMPLE = 4_096         # vectors that the pivots are chosen from
 
 def whole_components(vector: Column) -> Column:
     """floor(1024 * x) of each component, with x as double."""
-    return F.transform(vector, lambda x: F.floor(x.cast("double") * SCALE).cast("int"))
+    return F.transform(vector, lambda x: F.floor(x.cast("double") * SCALE))
 
 
 def usable(vector: Column) -> Column:
@@ -116,7 +116,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
 
     Both take ``vec_id`` and ``embedding``; components become floor(1024 * x). Returns
     ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``; ties go to the smaller vec_id, and
-    a query with fewer than k others gets them all. Null vectors, and such as hold null or
+    a query with fewer than k others gets them all. Scores are exact up to 2^53. Null vectors, and such as hold null or
     non-finite values or differ from the usual width, take no part.
 
     The index keys every vector by its nearest pivot and the distance to it, cut into annuli.
@@ -138,7 +138,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
     fits = F.size("vector") == width
 
     keyed = stage.keep(ready(vectors).where(fits).mapInArrow(
-        _keyed(pivots), "vec_id long, vector array<int>, pivot int, distance double, length double"))
+        _keyed(pivots), "vec_id long, vector array<long>, pivot int, distance double, length double"))
     cuts = keyed.groupBy("pivot").agg(F.percentile_approx(
         "distance", [i / ANNULI for i in range(1, ANNULI)], 1000).alias("cuts"))
     index = keyed.join(F.broadcast(cuts), "pivot").withColumn(
@@ -161,7 +161,7 @@ def top_products(vectors: DataFrame, queries: DataFrame, k: int = 10) -> DataFra
                 .cogroup(blocks.groupBy("ring", "block"))
                 .applyInArrow(_best(k), "query_id long, vec_id long, score long"))
 
-    reach = "query_id long, query array<int>, ring int"
+    reach = "query_id long, query array<long>, ring int"
     asked = stage.keep(ready(queries).where(fits))
     found = stage.keep(search(asked.mapInArrow(_reachable(pivots, rings, True), reach)))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
