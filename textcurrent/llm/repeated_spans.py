@@ -19,6 +19,7 @@ from textcurrent.sources.tables import read_table
 LENGTH = 400                 # bytes of a string that must not stand anywhere else
 BATCHES = 4                  # batches that a whole table is indexed in
 GROUP = 2_000                # stretches compared at once, about
+UNITS = 1 << 19              # bytes or words of texts that are sampled at once, about
 
 SAMPLES = "doc_id long, first int, last int, anchor long, stretch long"
 CUT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
@@ -67,7 +68,7 @@ def _end_to_end(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def _as_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text as the hashes of its words."""
-    for piece in pieces(batches, "text"):
+    for piece in pieces(batches, "text", UNITS):
         data, bounds = _end_to_end(piece.column("text"))
         begins, ends = word_bounds(data, bounds)
         places = np.searchsorted(begins, bounds) * WORDS.width
@@ -78,7 +79,7 @@ def _as_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _samples(batches: Iterator[pa.RecordBatch], length: int, unit: Unit) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batches, "text", unit.width << 20):
+    for piece in pieces(batches, "text", unit.width * UNITS):
         data, bounds = _end_to_end(piece.column("text"))
         text, first, last, anchor, stretch = samples(unit.values(data), bounds // unit.width, length, unit.gram)
         yield pa.RecordBatch.from_arrays(
@@ -121,7 +122,7 @@ def _settled(group: pa.Table, length: int, unit: Unit) -> pa.Table:
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int, unit: Unit) -> Iterator[pa.RecordBatch]:
-    for piece in pieces(batches, "text"):
+    for piece in pieces(batches, "text", UNITS):
         rows = []
         for text, spans in zip(piece.column("text").to_pylist(), piece.column("spans")):
             raw = np.frombuffer((text or "").encode(), np.uint8)

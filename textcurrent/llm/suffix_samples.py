@@ -48,7 +48,7 @@ class RollingHash:
     """Hashes of any stretch of some unit values, from sums that are taken once."""
 
     def __init__(self, values: np.ndarray):
-        size = 1 << max(20, int(len(values) + 1).bit_length())
+        size = 1 << max(20, int(len(values)).bit_length())
         power, self.inverse = _powers(size)
         self.sums = np.zeros(len(values) + 1, np.uint64)
         np.cumsum(values * power[:len(values)], out=self.sums[1:])
