@@ -71,10 +71,3 @@ def run_folder(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file://", "").replace("file:", ""), exist_ok=True)
     return path
-
-
-def set_checkpoint_dir(spark: SparkSession) -> str:
-    """Point ``DataFrame.checkpoint()`` at the shared root and return it."""
-    root = shared_root(spark)
-    spark.sparkContext.setCheckpointDir(f"{root}/textcurrent/rdd-checkpoints")
-    return root
