@@ -4,6 +4,7 @@ import itertools
 import random
 
 import numpy as np
+import pyarrow as pa
 
 from textcurrent.llm import chain_field, nearest, quality_rank, toxic_spans
 
@@ -46,6 +47,23 @@ def test_toxic_spans(spark):
     assert [row.score for row in rows if row.doc_id in (1000, 1001)] == [0.0, 0.0]
 
 
+def test_one_suspicious_word_is_not_enough():
+    # Invented words; "vromlich" begins words of toxic texts often, and of clean ones by chance.
+    draw = random.Random(8)
+    words = ["".join(draw.choices("aeioustrnl", k=draw.randint(2, 9))) for _ in range(300)]
+    texts, toxic = [], []
+    for i in range(600):
+        text, bad = draw.choices(words, k=80), i % 6 == 0
+        for _ in range(draw.randint(4, 8) if bad else i % 12 == 1):
+            text[draw.randrange(80)] = "vromlich" + draw.choice(words)
+        texts.append(" ".join(text))
+        toxic.append(int(bad))
+    model = toxic_spans.train(texts[:400], toxic[:400])
+    held = pa.RecordBatch.from_pydict({"doc_id": list(range(400, 600)), "text": texts[400:]})
+    scores = [s for out in toxic_spans._tagger(model, False)(iter([held])) for s in out.column("score").to_pylist()]
+    assert [int(s >= toxic_spans.THRESHOLD) for s in scores] == toxic[400:]
+
+
 def test_toxicity_without_labels(spark):
     given = spark.createDataFrame([(1, "text")], "doc_id long, text string")
     none = spark.createDataFrame([], "doc_id long, toxic int")

@@ -13,12 +13,14 @@ import numpy as np
 
 @dataclass
 class ChainField:
-    """Weights: of features, of label pairs (before, after) and of a text's first label."""
+    """Weights: of features, of label pairs (before, after), of a text's first label, and of what
+    makes a whole document score."""
 
     features: dict[str, int] = field(default_factory=dict)
     weights: np.ndarray = field(default_factory=lambda: np.zeros(1))
     pairs: np.ndarray = field(default_factory=lambda: np.zeros((2, 2)))
     first: np.ndarray = field(default_factory=lambda: np.zeros(2))
+    document: np.ndarray = field(default_factory=lambda: np.array([-30.0, 0.0, 0.0]))
 
 
 def _links(scores: np.ndarray, starts: np.ndarray, model: ChainField) -> np.ndarray:

@@ -22,7 +22,7 @@ from textcurrent.sources.tables import read_table
 TOXIC_DOCS, CLEAN_DOCS = 2_000, 4_000   # labelled documents that the model is fitted on, at most
 STEMS = range(4, 8)          # lengths of the word beginnings that are features
 CONTEXTS = 6                 # different words that a toxic stem must have followed
-PURITY = 0.97                # share of those contexts that lie in toxic documents
+LIFT = 30                    # how many times as many of them a word of toxic documents must have
 FIELD_DOCS = 1_500           # of those, documents that the field's weights are fitted on
 THRESHOLD = 0.3              # documents scoring this or more count as toxic
 EDGES = " \t\r\n.,;:!?\"'()[]{}<>|*#%&$+-_=/\\~`^@"
@@ -49,11 +49,12 @@ def tokens(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
 
 def toxic_stems(owner: np.ndarray, feature: np.ndarray, codes: np.ndarray,
                 inside: np.ndarray) -> np.ndarray:
-    """Features that follow many different words in toxic documents and hardly any elsewhere.
+    """Features that follow many different words in toxic documents, and far fewer elsewhere.
 
     Word ``owner[i]`` has ``feature[i]``; ``inside`` marks the tokens of toxic documents.
     Counting the words before them, not documents, keeps copies of one text from vouching for
-    each other.
+    each other. They are compared per word of text, so it does not matter how many of the
+    documents are toxic.
     """
     before = np.concatenate([[0], codes[:-1]]).astype(np.int64)
     words = int(owner.max()) + 1
@@ -62,14 +63,41 @@ def toxic_stems(owner: np.ndarray, feature: np.ndarray, codes: np.ndarray,
         pairs = np.unique(codes[part] * np.int64(words) + before[part])
         contexts.append(np.bincount(feature, np.bincount(pairs // words, minlength=words)[owner],
                                     int(feature.max()) + 1))
-    return (contexts[0] >= CONTEXTS) & (contexts[0] >= PURITY * (contexts[0] + contexts[1]))
+    rate = inside.sum() / max((~inside).sum(), 1)
+    return (contexts[0] >= CONTEXTS) & (contexts[0] >= LIFT * rate * contexts[1])
+
+
+def evidence(chance: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """What a document's score is made of: a constant, its toxic tokens, and its length.
+
+    Toxic tokens are summed as the logarithm of the chance that none of them is toxic.
+    """
+    none = np.concatenate([[0.0], np.cumsum(-np.log(np.clip(1 - chance, 1e-4, 1)))])
+    return np.column_stack([np.ones(len(bounds) - 1), none[bounds[1:]] - none[bounds[:-1]],
+                            np.log1p(np.diff(bounds))])
+
+
+def document_weights(seen: np.ndarray, toxic: np.ndarray, steps: int = 25) -> np.ndarray:
+    """Logistic weights of the evidence, by Newton steps with a slight pull towards zero."""
+    weights, pull = np.zeros(seen.shape[1]), 0.1 * np.eye(seen.shape[1])
+    for _ in range(steps):
+        chance = document_scores(seen, weights)
+        bend = (seen * (chance * (1 - chance))[:, None]).T @ seen + pull
+        weights = weights + np.linalg.solve(bend, seen.T @ (toxic - chance) - pull @ weights)
+    return weights
+
+
+def document_scores(seen: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(seen @ weights, -30, 30)))
 
 
 def train(texts: list[str | None], toxic: list[int]) -> ChainField:
     """Fit the field on documents with a label each.
 
-    Tokens are labelled first: those of toxic documents that have a beginning which is found in
-    such documents only. The field is then fitted on the first FIELD_DOCS documents.
+    Tokens are labelled first: those of toxic documents that have a beginning which is far more
+    common there than elsewhere. The field is then fitted on the first FIELD_DOCS documents, and
+    its marginals there show how many toxic tokens make a document toxic: some beginnings also
+    come up by chance in clean texts, though seldom.
     """
     words, codes, bounds = tokens(pa.array(texts, pa.string()))
     labels = np.repeat(np.array(toxic, bool), np.diff(bounds))
@@ -94,9 +122,13 @@ def train(texts: list[str | None], toxic: list[int]) -> ChainField:
     starts = np.unique(bounds[:-1][np.diff(bounds) > 0])
     model = fit(features, owner, feature, codes[:end], starts[starts < end],
                 (toxic_words[codes] & labels)[:end].astype(np.int64))
+    scores = np.bincount(owner, model.weights[feature], len(words))[codes[:end]]
+    some = bounds[:min(FIELD_DOCS, len(texts)) + 1]
+    document = document_weights(evidence(marginals(scores, starts[starts < end], model), some),
+                                np.array(toxic[:len(some) - 1], float))
     kept = [(f, model.weights[i]) for f, i in features.items() if not f or abs(model.weights[i]) > 0.05]
     return ChainField({f: i for i, (f, _) in enumerate(kept)}, np.array([w for _, w in kept]),
-                      model.pairs, model.first)
+                      model.pairs, model.first, document)
 
 
 def _tagger(model: ChainField, spans: bool) -> Callable:
@@ -111,7 +143,7 @@ def _tagger(model: ChainField, spans: bool) -> Callable:
             chance = marginals(
                 np.fromiter(map(known, words), float, len(words))[codes] + weight.get("", -30.0),
                 starts, model)
-            score = np.array([chance[a:b].max(initial=0.0) for a, b in zip(bounds, bounds[1:])])
+            score = np.where(np.diff(bounds) > 0, document_scores(evidence(chance, bounds), model.document), 0.0)
             columns = [piece.column("doc_id"), pa.array(score)]
             if spans:
                 columns.append(pa.array([
@@ -159,8 +191,8 @@ def learn(docs: DataFrame, labels: DataFrame) -> ChainField:
 def toxicity(docs: DataFrame, model: ChainField) -> DataFrame:
     """Score whole texts: ``doc_id``, ``score`` (0 to 1) and ``spans`` (start, end) in characters.
 
-    The score is the highest probability that a token is toxic, given all of its text. Null and
-    empty texts score 0. Repeated rows are scored each.
+    The score weighs the probabilities of all tokens to be toxic against the text's length. Null
+    and empty texts score 0. Repeated rows are scored each.
     """
     return docs.select("doc_id", "text").mapInArrow(
         _tagger(model, True), "doc_id long, score double, spans array<struct<start: int, end: int>>")
