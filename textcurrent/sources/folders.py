@@ -34,6 +34,12 @@ def names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in system.listStatus(place)] if system.exists(place) else []
 
 
+def file_sizes(spark: SparkSession, path: str, ending: str) -> list[int]:
+    """Bytes of each file in a folder whose name has the given ending."""
+    system, place = _located(spark, path)
+    return [s.getLen() for s in system.listStatus(place) if s.getPath().getName().endswith(ending)]
+
+
 def batch_name(publisher: str, batch_id: int) -> str:
     """Folder name of a publisher's batch."""
     return f"{sha256(publisher.encode()).hexdigest()[:20]}-{batch_id}"

@@ -20,12 +20,14 @@ from textcurrent.functions import payloads as P
 from textcurrent.operators.linear_model import LinearModel
 from textcurrent.plans import landing, topics
 from textcurrent.sinks.batches import write_batch
+from textcurrent.sinks.spans import SpanTable
 from textcurrent.sources import folders
 from textcurrent.sources.topics import TopicSource
 from textcurrent.streaming.progress import logged
 from textcurrent.streaming.runner import RunPaths, read_batches, require_checkpoint, run_stream
 
 TOPIC_COLUMNS = ["topic", "partition", "offset", "key", "value", "timestamp", "timestamp_type"]
+LANDED_ROWS = "partition int, offset long, message string, sentiment int"
 
 
 def _log(data_dir: str) -> TopicSource:
@@ -424,29 +426,24 @@ def audit_table(spark: SparkSession, path: str, part: F.Column, columns: list[st
         "column_name", "row_count", "null_count", "file_count")
 
 
-def compact_table(df: DataFrame, out: str, target_rows_per_file: int = 5_000_000) -> None:
-    """Rewrite a table's rows into files of about ``target_rows_per_file`` rows.
+def run_land_spans(source: DataFrame, table: SpanTable, checkpoint: str, every: str | None = None):
+    """Land scored messages in a table that can be compacted while the stream goes on."""
+    def land(batch: DataFrame, batch_id: int) -> None:
+        table.append(landing.landed_scored(batch).select("partition", "offset", "message", "sentiment"), batch_id)
 
-    The new files are written by one Spark job into a fresh folder and become visible only
-    when the job commits, so a reader sees the old files or the new ones, never a mix.
-    """
-    n = df.count()
-    files = max(1, -(-n // target_rows_per_file))
-    df.repartition(files).write.mode("errorifexists").parquet(out)
+    return run_stream(source.writeStream.foreachBatch(land), checkpoint, every=every)
 
 
 def landed_table_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Land the scored topic in small per-batch files, then compact it into fewer files.
+    """Land the scored topic in small files, then merge them in place.
 
-    The landing stream keeps its own folder and commit log untouched, so it can go on; the
-    compacted copy is a separate, atomically committed folder.
+    Readers see the old files or the new ones, and the stream can go on with its next batch.
     """
     paths = RunPaths.fresh(spark, "landed_table_compaction")
-    source = _log(data_dir).stream(spark, topics.SCORED)
-    run_land_scored(source.repartition(8), paths.sink, paths.checkpoint)
-    landed = read_landed(spark, paths.sink).select("partition", "offset", "message", "sentiment")
-    compact_table(landed, paths.at("compacted"))
-    return spark.read.parquet(paths.at("compacted"))
+    table = SpanTable(spark, paths.sink, LANDED_ROWS)
+    run_land_spans(_log(data_dir).stream(spark, topics.SCORED).repartition(8), table, paths.checkpoint)
+    table.compact()
+    return table.read()
 
 
 # ----------------------------------------------------------------------------- end to end
