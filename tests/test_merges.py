@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from textcurrent.operators.linear_model import LinearModel
 from textcurrent.plans import feed, landing, post_reports, scored, topics
+from textcurrent.sources import folders
 from textcurrent.sources.topics import TopicSource
 from textcurrent.streaming import jobs
 
@@ -66,7 +67,7 @@ def test_feed_messages_have_positions_of_their_own(spark, scratch_dir):
     parsed = feed.parse_records(spark.createDataFrame(
         lines, "line_id long, source_file string, line_no long, line string"))
     target = TopicSource(f"{scratch_dir}/raw")
-    feed.publish_feed(parsed, target, f"{scratch_dir}/quarantine")
+    feed.publish_feed(parsed, target, f"{scratch_dir}/quarantine", "first export")
     sent = target.read(spark, topics.RAW)
     assert sent.select("partition", "offset").distinct().count() == sent.count() == 48
-    assert spark.read.parquet(f"{scratch_dir}/quarantine").count() == 12
+    assert folders.read_all(spark, f"{scratch_dir}/quarantine").count() == 12
