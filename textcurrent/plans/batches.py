@@ -61,15 +61,12 @@ def _latest_entry(entries: DataFrame) -> DataFrame:
                     F.col("e.end_offset").alias("end_offset")))
 
 
-BATCH_ID = ["run_name", "batch_id", "partition"]
-
-
 def batch_progress_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per committed (run, batch, partition): messages read and the offsets reached."""
     committed = batch_entries(spark, data_dir).where(F.col("committed"))
     batches = (_latest_entry(committed).withColumnRenamed("start_offset", "start")
                .withColumnRenamed("end_offset", "end"))
-    counts = messages_in_ranges(_messages(spark, data_dir), batches, PART, BATCH_ID)
+    counts = messages_in_ranges(_messages(spark, data_dir), batches, PART)
     return (counts.select("run_name", "batch_id", "partition", "rows", "min_offset", "max_offset"))
 
 
@@ -83,7 +80,7 @@ def uncommitted_batch_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     batches = (_latest_entry(pending).withColumn("start", F.col("start_offset"))
                .withColumn("end", F.col("end_offset")))
     msgs = _messages(spark, data_dir)
-    counts = messages_in_ranges(msgs, batches, PART, BATCH_ID)
+    counts = messages_in_ranges(msgs, batches, PART)
     ends = msgs.groupBy(*PART).agg((F.max("offset") + 1).alias("log_end"))
     return (counts.join(ends, PART, "left")
             .select("run_name", "batch_id", "partition", "start_offset", "end_offset",
@@ -107,8 +104,7 @@ def committed_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
                        F.col("start_offset").alias("start"),
                        F.least(F.col("a_end"), F.col("end_offset")).alias("end")))
     found = gap.unionByName(overlap)
-    counts = messages_in_ranges(_messages(spark, data_dir), found, PART,
-                                ["run_name", "topic", "partition", "kind", "start"])
+    counts = messages_in_ranges(_messages(spark, data_dir), found, PART)
     return (counts.select("run_name", "topic", "partition", "kind",
                     F.col("start").alias("range_start"), F.col("end").alias("range_end"),
                     F.col("rows").alias("messages")))
