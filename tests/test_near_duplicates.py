@@ -61,6 +61,12 @@ def test_matches_brute_force(spark, scratch_dir):
     assert got.where(F.col("jaccard") < 0.8).count() == 0
 
 
+def test_texts_are_never_broadcast(spark, scratch_dir, capsys):
+    spark.createDataFrame(_posts(), schemas.POSTS).write.parquet(f"{scratch_dir}/posts.parquet")
+    near_duplicates.near_duplicate_posts(spark, scratch_dir).explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_route_validated_posts(spark, sf001, scratch_dir):
     out = os.path.join(scratch_dir, "routed")
     report = post_reports.route_validated_posts(spark, sf001, out)
