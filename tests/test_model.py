@@ -51,6 +51,13 @@ def test_copies_collapse_exactly(spark):
     assert got[2] == brute_force("")[0]
 
 
+def test_kept_texts_are_merged_not_broadcast(spark, capsys):
+    model = LinearModel.from_constants(spark, WEIGHTS, BIASES)
+    df = spark.createDataFrame([(1, "good bad")], "id int, body string")
+    model.score_frame(df, ["id"], text.word_tokens("body"), ["body"]).explain()
+    assert "SortMergeJoin" in capsys.readouterr().out
+
+
 def test_top_gap(spark):
     model = LinearModel.from_constants(spark, WEIGHTS, BIASES)
     df = spark.createDataFrame([([3, 3, 1],), ([5, 1, 2],)], "s array<int>")

@@ -158,7 +158,8 @@ class LinearModel:
         collapsed in the same shuffle that sums the token weights: a key seen in ``c``
         copies of an ``n``-token row gathers ``c * max(n, 1)`` exploded rows, so dividing
         the sums by ``c`` is exact. ``keep`` columns, which may hold long texts, join the
-        sums afterwards and are never repeated per token.
+        sums afterwards and are never repeated per token. Both sides of that join are dealt by
+        key already, so it merges them; broadcasting texts would fill the driver's memory.
         """
         keep = list(keep or [])
         k = self.n_classes
@@ -182,5 +183,5 @@ class LinearModel:
         scored = summed.withColumn("_copies", copies).select(*keys, scores.alias(out))
         if not keep:
             return scored
-        return (df.select(*keys, *keep).dropDuplicates(keys).join(scored, keys)
+        return (df.select(*keys, *keep).dropDuplicates(keys).hint("merge").join(scored, keys)
                 .select(*keys, *keep, out))
