@@ -21,6 +21,12 @@ def test_transformer_classes_do_not_depend_on_batches(spark, sf001):
     assert found == {i: int(classify([ids[i]])[0]) for i in ids}
 
 
+def test_classified_texts_are_merged_not_broadcast(spark, sf001, capsys):
+    given = spark.createDataFrame([(1, "Hello there")], "id long, body string")
+    with_class(given, TransformerModel.from_table(spark, sf001), "body").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_model_figures(spark):
     rows = [(1, 1, 1, 4), (1, 1, 2, 3), (2, 1, 2, 2), (2, 3, 1, 1)]
     given = spark.createDataFrame(rows, "gold_class int, a int, b int, n long")

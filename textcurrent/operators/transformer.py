@@ -97,7 +97,8 @@ def with_class(df: DataFrame, model: TransformerModel, text: str) -> DataFrame:
     """Replace column ``text`` by ``sentiment``, the class that the transformer gives it.
 
     Each distinct text is classified once and its class joined back, as running the model costs
-    far more than moving the text. A NULL text counts as empty.
+    far more than moving the text. The join merges both sides, as neither is small enough to
+    broadcast for many texts. A NULL text counts as empty.
     """
     def make() -> Callable:
         encode, classify = model.encoder(), model.classifier()
@@ -105,4 +106,5 @@ def with_class(df: DataFrame, model: TransformerModel, text: str) -> DataFrame:
 
     rows = df.withColumn("_text", F.coalesce(F.col(text), F.lit(""))).drop(text)
     distinct = rows.select("_text").distinct().withColumn("_input", F.col("_text"))
-    return rows.join(_mapped(distinct, "_input", "sentiment", "int", make), "_text").drop("_text")
+    classes = _mapped(distinct, "_input", "sentiment", "int", make)
+    return rows.join(classes.hint("merge"), "_text").drop("_text")

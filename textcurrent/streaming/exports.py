@@ -40,14 +40,14 @@ def numbered_lines(lines: DataFrame) -> DataFrame:
     """Add ``line_no``, from 1 in each file.
 
     Spark reads a large file in blocks, each by one task from its start to its end. Lines are
-    counted per block, so no task needs to see a whole file.
+    counted per block, so no task needs to see a whole file, and only the counts are broadcast.
     """
     placed = lines.withColumn("place", F.monotonically_increasing_id())
     before = Window.partitionBy("source_file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (placed.groupBy("source_file", "block").agg(F.min("place").alias("first"), F.count("*").alias("lines"))
               .select("source_file", "block", (F.coalesce(F.sum("lines").over(before), F.lit(0)) + 1 - F.col("first"))
                       .alias("shift")))
-    return placed.join(blocks, ["source_file", "block"]).select(
+    return placed.join(F.broadcast(blocks), ["source_file", "block"]).select(
         "source_file", (F.col("place") + F.col("shift")).alias("line_no"), "line")
 
 
