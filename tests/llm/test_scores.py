@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
 from textcurrent.llm import chain_field, nearest, quality_rank, toxic_spans
 
@@ -86,6 +87,17 @@ def test_quality_ranks_held_out_texts(spark):
     assert {r.score for r in quality_rank.quality(given, none).collect()} == {0.5}
 
 
+def test_quality_learns_from_every_label(spark):
+    """Of 20,100 invented texts, the last 100 by hash alone show that a question mark is bad."""
+    texts = spark.range(20_100).withColumnRenamed("id", "doc_id")
+    last = {r.doc_id for r in texts.orderBy(F.xxhash64("doc_id").desc(), F.desc("doc_id")).limit(100).collect()}
+    docs = [(i, "a calm day?" if i in last else "a calm day.") for i in range(20_100)]
+    ranking = quality_rank.learn(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(
+        [(i, int(i not in last)) for i in range(20_100)], "doc_id long, quality int"))
+    good, bad = ranking.score(np.array([quality_rank.features("a calm day."), quality_rank.features("a calm day?")]))
+    assert good > 0.5 > bad
+
+
 def test_top_products_match_brute_force(spark):
     draw = np.random.default_rng(6)
     vectors = draw.normal(size=(700, 8)).round(2)

@@ -14,8 +14,10 @@ from textcurrent.llm.arrow import pieces
 from textcurrent.llm.folds import held_out
 from textcurrent.sources.tables import read_table
 
-LABELLED_DOCS = 20_000       # labelled documents that the ranking is fitted on, at most
-PAIRS = 40_000               # preference pairs drawn from them
+GROUP, MOST = 10_000, 200_000    # labelled texts in a group that is paired in one task: usual, at most
+SCARCE = 100                 # texts of the scarcer label in a group, about, where there are enough
+PARTNERS = 3                 # texts of the other label that each text is compared with, at least
+RANKS = 1_000_000            # precision of the threshold's rank
 PENALTY = 1e-4
 ITERATIONS = 25
 
@@ -63,29 +65,70 @@ class Ranking:
         return 1 / (1 + np.exp(-np.clip(strength - self.threshold, -30, 30)))
 
 
-def rank(rows: np.ndarray, good: np.ndarray) -> Ranking:
+def _matrix(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """Features of all rows, and which rows are good."""
+    held = [b for b in batches if b.num_rows]
+    if not held:
+        return np.zeros((0, 0)), np.zeros(0, bool)
+    rows = [b.column("features").flatten().to_numpy(zero_copy_only=False).reshape(b.num_rows, -1) for b in held]
+    return np.concatenate(rows), np.concatenate([b.column("quality").to_numpy() for b in held]) == 1
+
+
+def _total(rows: DataFrame, compute: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+    """The sum of what ``compute`` gives for each group, added up on executors."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, good = _matrix(batches)
+        if len(found):
+            yield pa.RecordBatch.from_arrays([pa.array([compute(found, good).astype(float).tobytes()])], ["total"])
+    return rows.mapInArrow(run, "total binary").rdd.map(lambda r: np.frombuffer(r.total)).treeReduce(np.add)
+
+
+def _gaps(standard: np.ndarray, good: np.ndarray) -> np.ndarray:
+    """Feature differences of pairs of a good and a bad text; every text of a group is in some."""
+    better, worse = np.flatnonzero(good), np.flatnonzero(~good)
+    if not len(better) or not len(worse):
+        return standard[:0]
+    at = np.arange(max(len(better), len(worse)))
+    return np.concatenate([standard[better[at % len(better)]] - standard[worse[(at + k) % len(worse)]]
+                           for k in range(PARTNERS)])
+
+
+def rank(rows: DataFrame) -> Ranking:
     """Fit document strengths to pairs of a good and a bad text.
 
     The chance that one text is preferred to another is the logistic function of the
     difference of their strengths, which Newton's method fits to the pairs' feature
     differences. The threshold is the quantile of strength that leaves as many texts below it
-    as are labelled bad.
+    as are labelled bad. Each step goes over all ``rows (quality, features)`` in Spark.
     """
-    centre, scale = rows.mean(axis=0), rows.std(axis=0) + 1e-6
-    weights, standard = np.zeros(rows.shape[1]), (rows - centre) / scale
-    if 0 < good.sum() < len(good):
-        draw = np.random.default_rng(9)
-        gap = (standard[draw.choice(np.flatnonzero(good), PAIRS)]
-               - standard[draw.choice(np.flatnonzero(~good), PAIRS)])
-        for _ in range(ITERATIONS):
+    n, liked, *sums = _total(rows, lambda x, good: np.concatenate([[len(x), good.sum()], x.sum(axis=0)]))
+    centre = np.array(sums) / n
+    scale = np.sqrt(_total(rows, lambda x, _: ((x - centre) ** 2).sum(axis=0)) / n) + 1e-6
+    weights, size = np.zeros(len(centre)), len(centre)
+    if not 0 < liked < n:
+        return Ranking(centre, scale, weights, 0.5 if liked == 0 else -0.5)
+    for _ in range(ITERATIONS):
+        def slopes(x: np.ndarray, good: np.ndarray, weights: np.ndarray = weights) -> np.ndarray:
+            gap = _gaps((x - centre) / scale, good)
             miss = 1 / (1 + np.exp(np.clip(gap @ weights, -30, 30)))
-            slope = gap.T @ miss / PAIRS - PENALTY * weights
-            bend = (gap * (miss * (1 - miss))[:, None]).T @ gap / PAIRS
-            weights = weights + np.linalg.solve(bend + PENALTY * np.eye(len(weights)), slope)
-    strength = np.sort(standard @ weights)
-    bad = int((~good).sum())
-    edges = np.concatenate([[strength[0] - 1], strength, [strength[-1] + 1]])
-    return Ranking(centre, scale, weights, float(edges[bad:bad + 2].mean()))
+            bend = (gap * (miss * (1 - miss))[:, None]).T @ gap
+            return np.concatenate([[len(gap)], gap.T @ miss, bend.ravel()])
+        pairs, *found = _total(rows, slopes)
+        slope, bend = np.array(found[:size]) / pairs, np.reshape(found[size:], (size, size)) / pairs
+        step = np.linalg.solve(bend + PENALTY * np.eye(size), slope - PENALTY * weights)
+        weights = weights + step
+        if np.abs(step).max() < 1e-6:
+            break
+
+    def strengths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array((_matrix([batch])[0] - centre) / scale @ weights)] if batch.num_rows
+                else [pa.array([], pa.float64())], ["strength"])
+    edges = [float((n - liked + half) / n) for half in (-0.5, 0.5)]  # the last bad text's rank and the next
+    threshold = rows.mapInArrow(strengths, "strength double").agg(
+        F.percentile_approx("strength", edges, RANKS)).first()[0]
+    return Ranking(centre, scale, weights, float(np.mean(threshold)))
 
 
 def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,15 +140,22 @@ def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> Ranking | None:
-    """Fit the ranking on at most LABELLED_DOCS of ``labels (doc_id, quality)``; None without any."""
-    chosen = (labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED_DOCS))
-    rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    """Fit the ranking on every document of ``labels (doc_id, quality)``; None without any.
+
+    Texts are dealt to groups by a hash of their id, and paired within their group.
+    """
+    chosen = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int"))
+    count, liked = chosen.agg(F.count("*"), F.coalesce(F.sum("quality"), F.lit(0))).first()
+    groups = max(1, -(-count // MOST), min(count // GROUP, min(liked, count - liked) // SCARCE))
+    place = F.xxhash64("doc_id")
+    rows = (docs.select("doc_id", "text").join(chosen, "doc_id")
             .mapInArrow(_featured, "doc_id long, quality int, features array<double>")
-            .orderBy("doc_id").toArrow())
-    if not rows.num_rows:
-        return None
-    return rank(np.array(rows.column("features").to_pylist()), rows.column("quality").to_numpy() == 1)
+            .repartition(groups, place).sortWithinPartitions(place, "doc_id")
+            .select("quality", "features").persist())
+    try:
+        return rank(rows) if rows.count() else None
+    finally:
+        rows.unpersist()
 
 
 def _scorer(ranking: Ranking | None) -> Callable:
