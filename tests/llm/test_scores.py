@@ -98,6 +98,22 @@ def test_quality_learns_from_every_label(spark):
     assert good > 0.5 > bad
 
 
+def test_quality_steps_take_no_more_tasks_than_cores(spark, monkeypatch):
+    seen, rank, cores = [], quality_rank.rank, spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(quality_rank, "GROUP", 10)
+    monkeypatch.setattr(quality_rank, "SCARCE", 1)
+    monkeypatch.setattr(quality_rank, "rank", lambda rows: seen.append(
+        (rows.rdd.getNumPartitions(), rows.select("group").distinct().count())) or rank(rows))
+    n = 30 * cores  # invented texts, about ten to a group; every third one is bad
+    docs = spark.createDataFrame([(i, "a day?" if i % 3 == 0 else "a day.") for i in range(n)],
+                                 "doc_id long, text string")
+    ranking = quality_rank.learn(docs, docs.selectExpr("doc_id", "int(doc_id % 3 != 0) as quality"))
+    tasks, groups = seen[0]
+    assert tasks <= cores < groups
+    good, bad = ranking.score(np.array([quality_rank.features("a day."), quality_rank.features("a day?")]))
+    assert good > 0.5 > bad
+
+
 def test_top_products_match_brute_force(spark):
     draw = np.random.default_rng(6)
     vectors = draw.normal(size=(700, 8)).round(2)

@@ -65,21 +65,34 @@ class Ranking:
         return 1 / (1 + np.exp(-np.clip(strength - self.threshold, -30, 30)))
 
 
-def _matrix(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+def _matrix(held: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
     """Features of all rows, and which rows are good."""
-    held = [b for b in batches if b.num_rows]
-    if not held:
-        return np.zeros((0, 0)), np.zeros(0, bool)
     rows = [b.column("features").flatten().to_numpy(zero_copy_only=False).reshape(b.num_rows, -1) for b in held]
     return np.concatenate(rows), np.concatenate([b.column("quality").to_numpy() for b in held]) == 1
 
 
+def _by_group(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """One matrix for each group, whose rows follow each other."""
+    held, last = [], None
+    for batch in batches:
+        group = batch.column("group").to_numpy()
+        cuts = [0, *(np.flatnonzero(np.diff(group)) + 1), batch.num_rows] if batch.num_rows else []
+        for start, end in zip(cuts, cuts[1:]):
+            if held and group[start] != last:
+                yield _matrix(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+            last = group[start]
+    if held:
+        yield _matrix(held)
+
+
 def _total(rows: DataFrame, compute: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
     """The sum of what ``compute`` gives for each group, added up on executors."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, good = _matrix(batches)
-        if len(found):
-            yield pa.RecordBatch.from_arrays([pa.array([compute(found, good).astype(float).tobytes()])], ["total"])
+        total = sum(compute(found, good).astype(float) for found, good in _by_group(batches))
+        if np.ndim(total):
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
     return rows.mapInArrow(run, "total binary").rdd.map(lambda r: np.frombuffer(r.total)).treeReduce(np.add)
 
 
@@ -99,7 +112,7 @@ def rank(rows: DataFrame) -> Ranking:
     The chance that one text is preferred to another is the logistic function of the
     difference of their strengths, which Newton's method fits to the pairs' feature
     differences. The threshold is the quantile of strength that leaves as many texts below it
-    as are labelled bad. Each step goes over all ``rows (quality, features)`` in Spark.
+    as are labelled bad. Each step goes over all ``rows (group, quality, features)`` in Spark.
     """
     n, liked, *sums = _total(rows, lambda x, good: np.concatenate([[len(x), good.sum()], x.sum(axis=0)]))
     centre = np.array(sums) / n
@@ -134,26 +147,27 @@ def rank(rows: DataFrame) -> Ranking:
 def _featured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for piece in pieces(batches, "text"):
         rows = [features(text) for text in piece.column("text").to_pylist()]
-        yield pa.RecordBatch.from_arrays(
-            [piece.column("doc_id"), piece.column("quality"), pa.array(rows, pa.list_(pa.float64()))],
-            ["doc_id", "quality", "features"])
+        yield pa.RecordBatch.from_arrays([piece.column("doc_id"), pa.array(rows, pa.list_(pa.float64()))],
+                                         ["doc_id", "features"])
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> Ranking | None:
     """Fit the ranking on every document of ``labels (doc_id, quality)``; None without any.
 
-    Texts are dealt to groups by a hash of their id, and paired within their group.
+    Texts are dealt to groups by a hash of their id, and paired within their group. Labels are
+    joined to features, which take less room than texts. A step runs one task per core, however
+    many groups there are, as starting tasks would take longer than their work.
     """
     chosen = labels.where(F.col("quality").isin(0, 1)).select("doc_id", F.col("quality").cast("int"))
     count, liked = chosen.agg(F.count("*"), F.coalesce(F.sum("quality"), F.lit(0))).first()
     groups = max(1, -(-count // MOST), min(count // GROUP, min(liked, count - liked) // SCARCE))
     place = F.xxhash64("doc_id")
-    rows = (docs.select("doc_id", "text").join(chosen, "doc_id")
-            .mapInArrow(_featured, "doc_id long, quality int, features array<double>")
+    rows = (docs.select("doc_id", "text").mapInArrow(_featured, "doc_id long, features array<double>")
+            .join(chosen, "doc_id")
             .repartition(groups, place).sortWithinPartitions(place, "doc_id")
-            .select("quality", "features").persist())
+            .select(F.spark_partition_id().alias("group"), "quality", "features").persist())
     try:
-        return rank(rows) if rows.count() else None
+        return rank(rows.coalesce(docs.sparkSession.sparkContext.defaultParallelism)) if rows.count() else None
     finally:
         rows.unpersist()
 
