@@ -129,3 +129,11 @@ def test_repeated_strings_match_brute_force(spark):
     rows = repeated_spans.cut_repeated_spans(table(spark, given)).collect()
     assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows} == expected
     assert repeated_spans.cut_repeated_spans(table(spark, [])).collect() == []
+
+
+def test_passages_are_sampled_in_one_python_process_per_task(spark, monkeypatch, capsys):
+    kept, keep = [], repeated_spans.Stage.keep
+    monkeypatch.setattr(repeated_spans.Stage, "keep", lambda self, rows: kept.append(rows) or keep(self, rows))
+    repeated_spans.cut_repeated_passages(table(spark, ["a day"]), 50)
+    kept[0].explain()
+    assert capsys.readouterr().out.count("MapInArrow") == 1
