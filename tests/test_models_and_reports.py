@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 import numpy as np
 
 from textcurrent.operators.transformer import TransformerModel, with_class, with_token_ids
-from textcurrent.plans import influence, neural
+from textcurrent.plans import influence, learning, neural
 from textcurrent.streaming import jobs
 
 
@@ -60,3 +60,15 @@ def test_surges(spark):
     hourly = spark.createDataFrame(rows, "window_start timestamp, sentiment int, messages long")
     found = {((r.hour - start).total_seconds() / 3600, r.previous_day) for r in jobs.surges(hourly, 3, 3).collect()}
     assert found == {(25, 45), (60, 0)}
+
+
+def test_classifier_weighs_only_features_that_vary(spark, monkeypatch):
+    rows = [(str(i), i % 2, "good day" if i % 2 else "bad day") for i in range(20)]  # made-up posts
+    examples = spark.createDataFrame(rows, "post_id string, gold_class int, body string")
+    models, fit = [], learning.LogisticRegression.fit
+    monkeypatch.setattr(learning, "labelled_examples", lambda *_: examples)
+    monkeypatch.setattr(learning.LogisticRegression, "fit",
+                        lambda self, rows: models.append(fit(self, rows)) or models[-1])
+    found = {r.post_id: r.predicted_class for r in learning.train_emotion_classifier(spark, "").collect()}
+    assert found == {"0": 0, "5": 1, "10": 0, "15": 1}
+    assert models[0].numFeatures == 2

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, IDF
+from pyspark.ml.feature import HashingTF, IDF, VarianceThresholdSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
@@ -42,17 +42,24 @@ def _features(features: int = FEATURES) -> list:
 
 
 def train_emotion_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the gold emotion class from annotated texts; predict the held-out posts."""
+    """Learn the gold emotion class from annotated texts; predict the held-out posts.
+
+    Each step of the fit sends a value per class and feature to the driver. Features that are
+    the same in all training texts would get no weight, so they are left out first.
+    """
     ex = (labelled_examples(spark, data_dir)
           .select("post_id", F.col("gold_class").cast("double").alias("label"),
                   text.all_word_tokens("body").alias("tokens"),
                   _is_test(F.col("post_id")).alias("test")))
     train = ex.where(~F.coalesce(F.col("test"), F.lit(False)))
     test = ex.where(F.coalesce(F.col("test"), F.lit(False)))
-    model = Pipeline(stages=[*_features(), LogisticRegression(
-        maxIter=100, regParam=0.01, family="multinomial")]).fit(train)
-    return model.transform(test).select("post_id",
-                                        F.col("prediction").cast("int").alias("predicted_class"))
+    prepared = Pipeline(stages=[*_features(), VarianceThresholdSelector(
+        featuresCol="features", outputCol="varying")]).fit(train)
+    model = LogisticRegression(
+        featuresCol="varying" if prepared.stages[-1].selectedFeatures else "features",
+        maxIter=100, regParam=0.01, family="multinomial").fit(prepared.transform(train))
+    return model.transform(prepared.transform(test)).select(
+        "post_id", F.col("prediction").cast("int").alias("predicted_class"))
 
 
 def train_polarity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
