@@ -108,12 +108,7 @@ def test_filter_never_misses_a_member():
         assert fuse_filter.contains(built, strangers).mean() < 0.02
 
 
-def test_repeated_strings_match_brute_force(spark):
-    draw = random.Random(8)
-    noise = lambda n: "".join(draw.choices("abcdefgh é", k=n))
-    passage, edge = noise(900), noise(390)
-    given = [None, "", "short", noise(700) + passage, passage[:500] + noise(30), noise(50) + passage[300:] + "z",
-             edge + noise(500), edge + noise(500), "ab" * 600, noise(399), noise(2000), passage + passage]
+def cut_by_brute_force(given):
     seen = Counter(raw[i:i + 400] for raw in ((t or "").encode() for t in given)
                    for i in range(len(raw) - 399))
     expected = {}
@@ -126,11 +121,38 @@ def test_repeated_strings_match_brute_force(spark):
         kept = bytes(b for b, g in zip(raw, gone) if not g)
         spans = int((gone[1:] < gone[:-1]).sum())
         expected[i] = (len(raw), int(gone.sum()), spans, sha256(kept).hexdigest())
+    return expected
+
+
+def test_repeated_strings_match_brute_force(spark):
+    draw = random.Random(8)
+    noise = lambda n: "".join(draw.choices("abcdefgh é", k=n))
+    passage, edge = noise(900), noise(390)
+    given = [None, "", "short", noise(700) + passage, passage[:500] + noise(30), noise(50) + passage[300:] + "z",
+             edge + noise(500), edge + noise(500), "ab" * 600, noise(399), noise(2000), passage + passage]
     rows = repeated_spans.cut_repeated_spans(table(spark, given)).collect()
-    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows} == expected
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows} == cut_by_brute_force(given)
     assert repeated_spans.cut_repeated_spans(table(spark, [])).collect() == []
 
 
+def test_strings_around_a_very_common_line_are_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(repeated_spans, "GROUP", 5)  # so that 60 texts are a crowd
+    kept, keep = [], repeated_spans.Stage.keep
+    monkeypatch.setattr(repeated_spans.Stage, "keep", lambda self, rows: kept.append(keep(self, rows)) or kept[-1])
+    draw = random.Random(5)
+    noise = lambda n: "".join(draw.choices("abcdefgh ", k=n))
+    line, before, after = noise(250), noise(400), noise(400)
+    given = [noise(400) + line + noise(400) for _ in range(60)]
+    for _ in range(20):  # these also share some of what stands around the line
+        left, right = draw.randrange(300), draw.randrange(300)
+        given.append(noise(400) + before[400 - left:] + line + after[:right] + noise(400))
+    given += [before + line + after, "x" + before + line + after[:100], noise(90) + line + noise(90)]
+    rows = repeated_spans.cut_repeated_spans(table(spark, given)).collect()
+    assert {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in rows} == cut_by_brute_force(given)
+    compared = next(t for t in kept if "open" in t.columns)
+    assert 0 < compared.count() < 5_000  # the texts have over 15,000 strings around the line
+
+
 def test_passages_are_sampled_in_one_python_process_per_task(spark, monkeypatch, capsys):
     kept, keep = [], repeated_spans.Stage.keep
     monkeypatch.setattr(repeated_spans.Stage, "keep", lambda self, rows: kept.append(rows) or keep(self, rows))
