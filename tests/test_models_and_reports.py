@@ -1,8 +1,11 @@
 """The transformer, model figures, influence and surges on small made-up rows."""
 
+import json
 from datetime import datetime, timedelta
 
 import numpy as np
+import tokenizers
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from textcurrent.operators.transformer import TransformerModel, with_class, with_token_ids
 from textcurrent.plans import influence, learning, neural
@@ -21,6 +24,30 @@ def test_transformer_classes_do_not_depend_on_batches(spark, sf001):
     assert found == {i: int(classify([ids[i]])[0]) for i in ids}
 
 
+def test_words_are_tokenized_once_as_in_whole_texts(spark, sf001, monkeypatch):
+    model, given = TransformerModel.from_table(spark, sf001), []
+
+    class Recorded:
+        def __init__(self, *args):
+            self.__dict__["own"] = Tokenizer(*args)
+
+        def __setattr__(self, name, value):
+            setattr(self.own, name, value)
+
+        def __getattr__(self, name):
+            return lambda texts, **more: given.extend(texts) or getattr(self.own, name)(texts, **more)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", Recorded)
+    odd = ["it's  two\n \u00a0lines ", " \t", "a\x1c b\u3000\u3000c!", "\u200b x\u2028 y", "x" * 30 + " 12's"]
+    encode = model.encoder()
+    found = encode(odd) + encode(["the same words"] * 50 + ["words the same"])
+    assert len(given) == len(set(given)) and given.count(" same") == 1
+    vocabulary, merges = json.loads(model.vocabulary), model.merges.decode().split("\n")[1:]
+    whole = Tokenizer(models.BPE(vocabulary, [tuple(m.split(" ")) for m in merges if m], unk_token="<unk>"))
+    whole.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
+    assert [row[1:-1] for row in found[:len(odd)]] == [whole.encode(t).ids for t in odd]
+
+
 def test_classified_texts_are_merged_not_broadcast(spark, sf001, capsys):
     given = spark.createDataFrame([(1, "Hello there")], "id long, body string")
     with_class(given, TransformerModel.from_table(spark, sf001), "body").explain()

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +16,11 @@ from pyspark.sql import functions as F
 from textcurrent.sources.tables import read_table
 
 MAX_LENGTH = 512             # tokens the model takes, start and end included
-BATCH_ROWS = 32
+BATCH_TOKENS = 512           # tokens of texts that the model takes at once, about; more leave the CPU's caches
+CACHED_WORDS = 1 << 17       # words whose ids each task keeps, at most
+# A word with the white space before it. The tokenizer never joins tokens across its bounds. It takes
+# U+001C to U+001F for symbols, Python for white space.
+WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 START, PAD, END, UNKNOWN = "<s>", "<pad>", "</s>", "<unk>"
 
 
@@ -34,16 +40,26 @@ class TransformerModel:
         return cls(files["model.onnx"], files["vocab.json"], files["merges.txt"])
 
     def encoder(self) -> Callable[[list[str | None]], list[list[int]]]:
-        """Turns texts into ids between start and end, cut to the model's length."""
+        """Turns texts into ids between start and end, cut to the model's length.
+
+        Words repeat far more often than texts, so the tokenizer only gets those it has not had.
+        """
         from tokenizers import Tokenizer, models, pre_tokenizers
         ids = json.loads(self.vocabulary)
         merges = [tuple(line.split(" ")) for line in self.merges.decode().split("\n")[1:] if line]
         tokenizer = Tokenizer(models.BPE(ids, merges, unk_token=UNKNOWN))
         tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False)
 
+        known: dict[str, list[int]] = {}
+
         def encode(texts: list[str | None]) -> list[list[int]]:
-            coded = tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)
-            return [[ids[START], *c.ids[:MAX_LENGTH - 2], ids[END]] for c in coded]
+            rows = [WORD.findall(t or "") for t in texts]
+            if len(known) > CACHED_WORDS:
+                known.clear()
+            new = list({w for row in rows for w in row if w not in known})
+            known.update(zip(new, (c.ids for c in tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+            return [[ids[START], *islice(chain.from_iterable(map(known.__getitem__, row)), MAX_LENGTH - 2), ids[END]]
+                    for row in rows]
         return encode
 
     def classifier(self) -> Callable[[list[list[int]]], np.ndarray]:
@@ -51,15 +67,19 @@ class TransformerModel:
         import onnxruntime
         options = onnxruntime.SessionOptions()
         options.intra_op_num_threads = options.inter_op_num_threads = 1
-        session = onnxruntime.InferenceSession(self.onnx, options, providers=["CPUExecutionProvider"])
+        # The fused form of adding and normalising is slower on CPUs than the two steps.
+        session = onnxruntime.InferenceSession(self.onnx, options, providers=["CPUExecutionProvider"],
+                                               disabled_optimizers=["SkipLayerNormFusion"])
         pad = json.loads(self.vocabulary)[PAD]
 
         def classify(rows: list[list[int]]) -> np.ndarray:
             found = np.zeros(len(rows), np.int32)
             # Rows of like length share a batch, which is padded to its longest.
             order = sorted(range(len(rows)), key=lambda i: len(rows[i]))
-            for at in range(0, len(order), BATCH_ROWS):
-                own = order[at:at + BATCH_ROWS]
+            at = 0
+            while at < len(order):
+                own = order[at:at + max(1, BATCH_TOKENS // len(rows[order[at]]))]
+                at += len(own)
                 ids = np.full((len(own), len(rows[own[-1]])), pad, np.int64)
                 mask = np.zeros_like(ids)
                 for k, i in enumerate(own):
