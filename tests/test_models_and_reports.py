@@ -5,10 +5,11 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import tokenizers
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from textcurrent.operators.transformer import TransformerModel, with_class, with_token_ids
-from textcurrent.plans import influence, learning, neural
+from textcurrent.plans import influence, learning, neural, posts
 from textcurrent.streaming import jobs
 
 
@@ -48,6 +49,22 @@ def test_words_are_tokenized_once_as_in_whole_texts(spark, sf001, monkeypatch):
     assert [row[1:-1] for row in found[:len(odd)]] == [whole.encode(t).ids for t in odd]
 
 
+def test_posts_are_scored_once_for_clusters(spark, sf001, monkeypatch):
+    seen = spark.sparkContext.accumulator(0)
+
+    def scored(*args):
+        @F.udf("string")
+        def read(body):
+            seen.add(1)
+            return body
+        return posts.scored_posts(*args).withColumn("body", read("body"))
+
+    monkeypatch.setattr(learning, "scored_posts", scored)
+    rows = learning.emotion_text_clusters(spark, sf001).collect()
+    assert sum(r.posts for r in rows) == seen.value == posts.scored_posts(spark, sf001).count()
+    assert all(r.top_class is not None and len(r.top_words) == 5 for r in rows if r.posts > 5)
+
+
 def test_classified_texts_are_merged_not_broadcast(spark, sf001, capsys):
     given = spark.createDataFrame([(1, "Hello there")], "id long, body string")
     with_class(given, TransformerModel.from_table(spark, sf001), "body").explain()

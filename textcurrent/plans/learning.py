@@ -22,6 +22,7 @@ from textcurrent.operators.linear_model import LinearModel
 from textcurrent.plans.annotations import labelled_examples
 from textcurrent.plans.post_reports import posts_current
 from textcurrent.plans.posts import posts, scored_posts
+from textcurrent.session import run_folder
 
 # Hashed feature dimensions; class-by-feature coefficient matrices stay small enough to
 # aggregate in modest executor heaps.
@@ -76,22 +77,34 @@ def train_polarity_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
         "post_id", F.when(F.col("prediction") == 1.0, "4").otherwise("0").alias("predicted_label"))
 
 
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def emotion_text_clusters(spark: SparkSession, data_dir: str, k: int = 8,
                           seed: int = 7) -> DataFrame:
     """Cluster post texts by wording (k-means on TF-IDF) and report each cluster's size,
-    its most frequent model class and its most characteristic words."""
+    its most frequent model class and its most characteristic words.
+
+    Fitting reads all posts several times. Scoring them costs far more than that, so their
+    classes and words are written first, under the folder of the run.
+    """
     model = LinearModel.from_tables(spark, data_dir)
-    rows = scored_posts(spark, data_dir, model, "body").select(
-        "source_file", "line_no", "sentiment", text.token_set("body").alias("tokens"))
+    folder = run_folder(spark, "text-clusters")
+    rows = _written(scored_posts(spark, data_dir, model, "body").select(
+        "sentiment", text.token_set("body").alias("tokens")), f"{folder}/posts")
     fitted = Pipeline(stages=[*_features(CLUSTER_FEATURES), KMeans(k=k, seed=seed, featuresCol="features",
                                                    predictionCol="cluster")]).fit(rows)
-    assigned = fitted.transform(rows).select("source_file", "line_no", "sentiment", "tokens",
-                                             "cluster")
-    per_class = (assigned.groupBy("cluster", "sentiment").agg(F.count(F.lit(1)).alias("n"))
-                 .groupBy("cluster").agg(F.sum("n").alias("posts"),
-                                         F.min(F.struct(-F.col("n"), F.col("sentiment"))).alias("b")))
-    words = (assigned.select("cluster", F.explode("tokens").alias("token"))
-             .groupBy("cluster", "token").agg(F.count(F.lit(1)).alias("df")))
+    # Words and classes are counted together; a class id is a number, so no word equals it.
+    counts = _written(
+        fitted.transform(rows)
+        .select("cluster", F.explode(F.array_append("tokens", F.col("sentiment").cast("string"))).alias("token"))
+        .groupBy("cluster", "token").agg(F.count(F.lit(1)).alias("df")), f"{folder}/counts")
+    is_word = F.coalesce(F.col("token").rlike(text.WORD_PATTERN), F.lit(False))
+    per_class = counts.where(~is_word).groupBy("cluster").agg(
+        F.sum("df").alias("posts"), F.min(F.struct(-F.col("df"), F.col("token").cast("int").alias("sentiment"))).alias("b"))
+    words = counts.where(is_word)
     w = Window.partitionBy("cluster").orderBy(F.desc("df"), F.asc("token"))
     top = (words.withColumn("r", F.row_number().over(w)).where("r <= 5")
            .groupBy("cluster").agg(F.array_sort(F.collect_list(F.struct("r", "token"))).alias("t")))
