@@ -8,6 +8,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from textcurrent.functions import text
+from textcurrent.operators import linear_model
 from textcurrent.operators.linear_model import LinearModel
 
 WEIGHTS = [("good", 0, 2), ("good", 1, 1), ("bad", 1, 3), ("ugly", 2, 1), ("ugly", 1, -1)]
@@ -58,6 +59,23 @@ def test_kept_texts_are_merged_not_broadcast(spark, capsys):
     assert "SortMergeJoin" in capsys.readouterr().out
 
 
+def test_texts_scored_in_one_pass(spark, capsys, monkeypatch):
+    """Same scores as the join gives; copies are one row, and rows without a key are left out."""
+    model = LinearModel.from_constants(spark, WEIGHTS, BIASES)
+    rows = [*enumerate(TEXTS), *enumerate(TEXTS), (None, "good")]
+    df = spark.createDataFrame(rows, "id int, body string")
+    score = lambda: model.score_frame(df, ["id"], text.word_tokens("body"), ["body"], read_once=True)
+    expected = [(i, t, brute_force(t)[0]) for i, t in enumerate(TEXTS)]
+    score().explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and plan.count("Scan") == 1
+    assert sorted((r.id, r.body, r.scores) for r in score().collect()) == expected
+    monkeypatch.setattr(linear_model, "BROADCAST_BYTES", 0)  # weights too large for a task
+    score().explain()
+    assert "Join" in capsys.readouterr().out
+    assert sorted((r.id, r.body, r.scores) for r in score().collect()) == expected
+
+
 def test_top_gap(spark):
     model = LinearModel.from_constants(spark, WEIGHTS, BIASES)
     df = spark.createDataFrame([([3, 3, 1],), ([5, 1, 2],)], "s array<int>")

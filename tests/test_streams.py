@@ -49,6 +49,15 @@ def test_each_batch_of_a_publisher_is_published_once(spark, scratch_dir):
     assert order == ["a", "b", "c"]
 
 
+def test_positions_go_on_after_a_batch_without_messages(spark, scratch_dir):
+    topic = TopicSource(f"{scratch_dir}/topic")
+    for i, batch in enumerate([messages(spark, [(0, 0, "a", 0), (0, 6, "b", 0)]), messages(spark, []),
+                               messages(spark, [(0, 0, "c", 0)]).drop("offset")]):
+        topic.publish(batch, "one", i)
+    found = {bytes(r.value).decode(): r.offset for r in topic.read(spark).collect()}
+    assert found["a"] == 0 and found["b"] == 6 and found["c"] >= 7
+
+
 def test_unfinished_batches_are_not_read(spark, scratch_dir):
     topic, later = TopicSource(f"{scratch_dir}/topic"), TopicSource(f"{scratch_dir}/later")
     topic.publish(messages(spark, [(0, 0, "done", 0)]), "one")

@@ -14,12 +14,18 @@ Two physical strategies give identical scores:
 * ``inline`` (tiny models only): the vectors become a map literal that each row folds its
   tokens through. It is narrow and shuffle-free, but Spark looks up map literals by
   scanning them, so it is used only for vocabularies of at most ``INLINE_TOKENS``.
+
+``score_frame`` can also sum the weights in the task that has the text, if they are small enough
+to be broadcast, for rows that are costly to read or compute twice.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -150,8 +156,34 @@ class LinearModel:
         return F.try_element_at(pol, class_id)
 
     # ---------------------------------------------------------------- frames
+    @property
+    def fits_in_tasks(self) -> bool:
+        """Whether every task may hold the weights."""
+        return self.vocabulary_size * (TOKEN_BYTES + 8 * self.n_classes) <= BROADCAST_BYTES
+
+    def _scores_in_place(self, tokens: Column) -> Column:
+        """What ``scores`` gives, for any vocabulary that fits in a task."""
+        table, k, biases = self.weights.toArrow(), self.n_classes, self.biases
+        words = table["token"].combine_chunks()
+        # A row for each class; the last column is for words without weights.
+        weights = np.zeros((k, len(words) + 1), np.int64)
+        weights[:, :-1] = table["vec"].combine_chunks().flatten().to_numpy().reshape(len(words), k).T
+
+        @F.arrow_udf("array<int>")
+        def score(lists: pa.Array) -> pa.Array:
+            at = pc.fill_null(pc.index_in(lists.values, words, skip_nulls=True), len(words)).to_numpy()
+            ends = lists.offsets.to_numpy()
+            scores = np.empty((len(lists), k), np.int32)
+            for c in range(k):
+                sums = np.append(0, np.cumsum(weights[c][at]))
+                scores[:, c] = biases[c] + sums[ends[1:]] - sums[ends[:-1]]
+            return pa.ListArray.from_arrays(np.arange(len(lists) + 1, dtype=np.int32) * k, scores.ravel())
+
+        return score(F.coalesce(tokens, F.array().cast("array<string>")))
+
     def score_frame(self, df: DataFrame, keys: list[str], tokens: Column,
-                    keep: list[str] | None = None, out: str = "scores") -> DataFrame:
+                    keep: list[str] | None = None, out: str = "scores",
+                    read_once: bool = False) -> DataFrame:
         """Scores of ``tokens`` for each distinct ``keys`` of ``df``, with ``keep`` columns.
 
         Rows equal in ``keys`` must be exact copies (as export records are). They are
@@ -160,8 +192,15 @@ class LinearModel:
         the sums by ``c`` is exact. ``keep`` columns, which may hold long texts, join the
         sums afterwards and are never repeated per token. Both sides of that join are dealt by
         key already, so it merges them; broadcasting texts would fill the driver's memory.
+
+        That join reads ``df`` twice. With ``read_once``, texts are scored in place and only then
+        dealt by key with their ``keep`` columns, unless the weights are too large for a task.
         """
         keep = list(keep or [])
+        if keep and read_once and self.fits_in_tasks:
+            named = df.dropna(subset=keys)  # as the join leaves out rows without a key
+            return (named.select(*keys, *keep, self._scores_in_place(tokens).alias(out))
+                    .repartition(*keys).dropDuplicates(keys))
         k = self.n_classes
         # Tokens are materialised once; exploding and sizing then reuse the column.
         tokenized = df.select(*keys, tokens.alias("_tokens"))
@@ -170,7 +209,7 @@ class LinearModel:
         vecs = self.weights
         if vecs is None:
             raise ValueError("model has no weights frame")
-        if self.vocabulary_size * (TOKEN_BYTES + 8 * k) <= BROADCAST_BYTES:
+        if self.fits_in_tasks:
             vecs = F.broadcast(vecs)
         weights = exploded.join(vecs, "token", "left").select(
             *keys, "_n", *[F.col("vec")[i].alias(f"_w{i}") for i in range(k)])
