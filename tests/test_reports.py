@@ -26,9 +26,12 @@ VOTES = [("1", "x", 1, EARLY), ("1", "x", 0, LATE), ("1", "y", 0, EARLY), ("1",
 
 @pytest.fixture(scope="module")
 def tables(spark, tmp_path_factory):
-    folder = str(tmp_path_factory.mktemp("tables"))
+    return written(spark, str(tmp_path_factory.mktemp("tables")), POSTS, VOTES)
+
+
+def written(spark, folder, posts, votes):
     rows = {
-        "posts": POSTS, "post_labels": VOTES,
+        "posts": posts, "post_labels": votes,
         "emotion_classes": [(0, "joy", "positive", 1), (1, "anger", "negative", 0)],
         "class_weights": [("happy", 0, 5), ("mad", 1, 5)],
     }
@@ -63,6 +66,25 @@ def test_report(spark, tables, report, expected):
     assert found(report(spark, tables)) == expected
 
 
+def test_only_annotated_posts_are_scored_and_once(spark, tables):
+    plan = annotations.per_class_precision_recall(spark, tables)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("explode(_tokens") == 1
+    assert "Join Inner, (post_id" in plan[plan.index("explode(_tokens"):]  # below: before texts are split
+
+
+def test_figures_from_odd_annotations(spark, scratch_dir):
+    """Posts without an id, a text or a vote; votes without a post or for an unknown class."""
+    post = lambda i, body, line: (i, "4", MONDAY, "-", "ann", body, "e1", line)
+    posts = [post(" 1", "happy", 1), post(" 1", "happy", 1), post("2", None, 2), post(None, "mad", 3),
+             post("", "mad", 4), post("5", "mad", 5), post("6", "happy", 6)]
+    votes = [("1", "x", 0, EARLY), ("2", "x", 1, EARLY), (None, "x", 1, EARLY), ("", "x", 1, EARLY),
+             ("5", "x", None, EARLY), ("6", "x", 7, EARLY), ("9", "x", 1, EARLY)]
+    folder = written(spark, scratch_dir, posts, votes)
+    assert found(annotations.model_vs_gold_confusion(spark, folder)) == {(0, 0, 1), (1, 0, 1), (7, 0, 1)}
+    assert found(annotations.per_class_precision_recall(spark, folder)) == {
+        (0, 1, 2, 0, THIRD, 1.0, 0.5), (1, 0, 0, 1, None, 0.0, None)}
+
+
 def test_first_hashtag_of_each_day(spark, tables):
     assert found(post_reports.hashtag_trends(spark, tables, k=1)) == {(D1, 1, "sun", 3), (D2, 1, "sun", 1)}
 
